@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlift.operators import analysis, views
+from eventlift.operators import analysis, counterfactual, views
 from eventlift.operators.bills import bills
 from eventlift.sources import tables
 from eventlift.study import DEFAULT_STUDY, Study
@@ -92,3 +92,31 @@ def reaction_lag(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
 
 def uplift_retention(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     return analysis.uplift_retention(load_bills(spark, data_dir, study), study)
+
+
+def load_features(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.daily_features(load_bills(spark, data_dir, study), study)
+
+
+def daily_features(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return load_features(spark, data_dir, study)
+
+
+def split_at_event(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.split_at_event(load_features(spark, data_dir, study), study)
+
+
+def fit_baseline(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.fit_baseline(load_features(spark, data_dir, study), study)
+
+
+def counterfactual_uplift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.counterfactual_uplift(load_features(spark, data_dir, study), study)
+
+
+def total_uplift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.total_uplift(load_features(spark, data_dir, study), study)
+
+
+def rolling_trend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return counterfactual.rolling_trend(load_features(spark, data_dir, study), study)
