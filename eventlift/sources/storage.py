@@ -42,15 +42,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/eventlift/{purpose}/{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
 
-    Used where a plan must read the same rows twice (ids assigned from
-    per-partition counts): recomputation after a lost executor then reads the
-    written files instead of re-running a nondeterministic step.
+    This cuts the lineage like ``DataFrame.checkpoint`` but stores compressed
+    columnar files.  Used where a plan must read the same rows twice (ids
+    assigned from per-partition counts): recomputation after a lost executor
+    then reads the written files instead of re-running a nondeterministic step.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

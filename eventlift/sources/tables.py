@@ -7,7 +7,6 @@ its filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlift.sources.schemas import SCHEMAS
 
@@ -17,12 +16,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table; known tables are cast to their declared column types."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one table; known tables are read with their declared schema, never inferred."""
     schema = SCHEMAS.get(name)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def pos_export(spark: SparkSession, data_dir: str) -> DataFrame:
