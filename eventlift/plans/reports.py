@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlift.operators import analysis, counterfactual, views
+from eventlift.operators import analysis, approx, counterfactual, views
 from eventlift.operators.bills import bills
 from eventlift.sources import tables
 from eventlift.study import DEFAULT_STUDY, Study
@@ -120,3 +120,15 @@ def total_uplift(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
 
 def rolling_trend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     return counterfactual.rolling_trend(load_features(spark, data_dir, study), study)
+
+
+def approx_period_median(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return approx.approx_period_median(load_bills(spark, data_dir, study), study)
+
+
+def approx_distinct_bills(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return approx.approx_distinct_bills(load_bills(spark, data_dir, study), study)
+
+
+def approx_daily_revenue_quantiles(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return approx.approx_daily_revenue_quantiles(load_bills(spark, data_dir, study), tables.stores(spark, data_dir), study)
