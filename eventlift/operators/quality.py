@@ -24,6 +24,15 @@ def duplicate_bills(pos_export: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_transaction_ids(sales: DataFrame) -> DataFrame:
+    """``store_id, transaction_id, count`` for ids held by more than one row of the canonical table."""
+    return (
+        sales.groupBy("store_id", "transaction_id")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .where(F.col("count") > 1)
+    )
+
+
 def duplicate_line_keys(pos_export: DataFrame) -> DataFrame:
     """``batch_id, line_no, count`` for export file lines loaded more than once."""
     return (

@@ -86,3 +86,21 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, str])
         else:
             out.append(text.cast(type_name).alias(name))
     return raw.select(*out)
+
+
+def read_raw_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the till's raw CSV export by position (header skipped); a malformed value fails the load.
+
+    Every column is read, so a bad value anywhere fails even when a query
+    later uses only some columns.
+    """
+    from eventlift.sources.schemas import RAW_EXPORT_CSV
+
+    return (
+        spark.read.schema(RAW_EXPORT_CSV)
+        .options(**READ_OPTIONS)
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "true")
+        .csv(path)
+        .select([F.col(f"`{f.name}`") for f in RAW_EXPORT_CSV.fields])
+    )

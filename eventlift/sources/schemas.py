@@ -81,3 +81,16 @@ SCHEMAS = {
     "store_events": STORE_EVENTS,
     "export_batches": EXPORT_BATCHES,
 }
+
+# The till's raw CSV export, bound by position; the header line is skipped.
+RAW_EXPORT_CSV = T.StructType(
+    [
+        T.StructField("Date", T.StringType()),
+        T.StructField("Bill No", T.IntegerType()),
+        T.StructField("CustomerName", T.StringType()),
+        T.StructField("SalesType", T.StringType()),
+        T.StructField("GrossAmt", MONEY_RAW),
+        T.StructField("GST Amt", MONEY_RAW),
+        T.StructField("TotAmt", MONEY_RAW),
+    ]
+)

@@ -61,3 +61,11 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Drop catalog table ``name`` if present and recreate it from ``df``."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
