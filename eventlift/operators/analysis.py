@@ -73,9 +73,9 @@ def period_monthly_averages(bills: DataFrame, study: Study = DEFAULT_STUDY) -> D
 
 def post_event_monthly(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Monthly revenue per shop in the periods from the first event on, one row per month and period."""
-    later = bills.where(F.col("date") >= F.lit(study.first_event))
     return (
-        _daily_by_period(later, study)
+        _daily_by_period(bills, study)
+        .where(F.col("date") >= F.lit(study.first_event))
         .groupBy("store_id", month_start("date").alias("month"), "period_name")
         .agg(to_double(F.sum("revenue")).alias("monthly_sales"))
     )
@@ -188,9 +188,9 @@ def period_volatility(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFra
 def weekly_ramp(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Week by week through the period the first event opens: mean daily and total weekly revenue."""
     start, end = study.ramp_window
-    window_bills = bills.where(_in_window("date", start, end))
     return (
-        daily_rollup(window_bills)
+        daily_rollup(bills)
+        .where(_in_window("date", start, end))
         .groupBy("store_id", week_number("date", study.week_anchor).alias("week_number"))
         .agg(
             mean_double(F.sum("revenue"), F.count("revenue")).alias("avg_daily_sales"),
@@ -199,12 +199,13 @@ def weekly_ramp(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     )
 
 
-def payment_counts(bills: DataFrame, keys, study: Study) -> DataFrame:
-    """Bill rows per group and, for each recognised payment type, rows with exactly that text."""
-    aggs = [F.count(F.lit(1)).alias("bill_rows")]
-    for t in study.payment_types:
-        aggs.append(F.count_if(F.col("sales_type") == F.lit(t)).alias(f"{t.lower()}_rows"))
-    return bills.groupBy(*keys).agg(*aggs)
+def payment_counts(daily: DataFrame, keys, study: Study) -> DataFrame:
+    """Bill rows per group and, for each recognised payment type, rows with exactly that text.
+
+    ``daily`` is a rollup made with the study's payment types.
+    """
+    cols = ["bill_rows"] + [f"{t.lower()}_rows" for t in study.payment_types]
+    return daily.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
 
 
 def payment_mix(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -212,7 +213,8 @@ def payment_mix(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
     Matching is exact; other and NULL types stay in the denominator.
     """
-    counts = payment_counts(with_period(bills, study), PERIOD_KEYS, study)
+    daily = with_period(daily_rollup(bills, payment_types=study.payment_types), study)
+    counts = payment_counts(daily, PERIOD_KEYS, study)
     pct = [percent_of(f"{t.lower()}_rows", "bill_rows").alias(f"{t.lower()}_pct") for t in study.payment_types]
     return counts.select("store_id", "period_name", "period_order", *pct)
 
@@ -226,7 +228,7 @@ def reaction_lag(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     b0, b1 = study.baseline_window
     r0, r1 = study.reaction_window
     lo, hi = min(b0, r0), max(b1, r1)
-    daily = daily_rollup(bills.where(_in_window("date", lo, hi)))
+    daily = daily_rollup(bills).where(_in_window("date", lo, hi))
     in_base = _in_window("date", b0, b1)
     shop = Window.partitionBy("store_id")
     base_mean = mean_decimal(

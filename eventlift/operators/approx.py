@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlift.operators.bills import daily_rollup, with_period
+from eventlift.operators.bills import daily_rollup, with_bill_dates, with_period
 from eventlift.operators.cleaning import broadcast_if_small
 from eventlift.study import DEFAULT_STUDY, Study
 
@@ -34,7 +34,7 @@ def approx_period_median(bills: DataFrame, study: Study = DEFAULT_STUDY) -> Data
 
 def approx_distinct_bills(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop and day: exact bill rows and an approximate count of distinct bill numbers."""
-    return bills.groupBy("store_id", "date").agg(
+    return with_bill_dates(bills).groupBy("store_id", "date").agg(
         F.count(F.lit(1)).alias("bills"),
         F.approx_count_distinct("bill_no", DISTINCT_RSD).alias("approx_distinct_bills"),
     )

@@ -1,10 +1,16 @@
-"""Bill rows and the shop-day rollup every period analysis starts from.
+"""Bill lines and the shop-day rollup every period analysis starts from.
 
-``bills`` keeps the export lines whose sale date is a real day-first date and
-gives each its canonical amount.  ``daily_rollup`` reduces any number of bills
-to one row per shop and trading day.  It is the only step that touches
-bill-level rows; its partial aggregation runs before the shuffle, so a shop
-holding a large share of all lines still spreads over its many days.
+A bill is an export line whose sale date text is a real day-first date; its
+amount is ``tot_amt`` rounded half away from zero to 2 places, NULL when it
+does not fit decimal(10,2).  Repeated lines are kept.
+
+``daily_rollup`` reduces any number of bills to one row per shop and trading
+day.  On raw export lines it first aggregates by the date *text* (partial
+aggregation before the shuffle), parses only the distinct texts that
+survive, and then merges texts that name the same day (``5-4-2025`` and
+``05-04-2025``).  Parsing is the costly per-row step, so it runs once per
+shop and text instead of once per line, and a shop holding a large share of
+all lines is still spread over its many days.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.functions import (
+    DAY_FIRST_PATTERN,
     canonical_amount,
     mean_decimal,
     parse_day_first,
@@ -24,50 +31,93 @@ from eventlift.study import DEFAULT_STUDY, Study
 DAY_KEYS = ("store_id", "date")
 
 
-def bills(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Export lines with a valid sale date: ``store_id, batch_id, line_no, date, bill_no, sales_type, amount``.
+def bill_lines(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Export lines that can be bills, with their date still as text.
 
-    Repeated lines are kept.  ``amount`` is ``tot_amt`` rounded half away from
-    zero to 2 places, NULL when it does not fit decimal(10,2).
+    ``store_id, batch_id, line_no, date_text, bill_no, sales_type, amount``;
+    lines whose text does not even look like a day-first date are dropped
+    here, the rest are checked when their date is parsed.
     """
-    return (
-        pos_export.where(F.col("date_text").isNotNull())
-        .select(
-            "store_id",
-            "batch_id",
-            "line_no",
-            parse_day_first("date_text").alias("date"),
-            "bill_no",
-            "sales_type",
-            canonical_amount("tot_amt", study.amount_limit).alias("amount"),
-        )
-        .where(F.col("date").isNotNull())
+    return pos_export.where(F.col("date_text").rlike(DAY_FIRST_PATTERN)).select(
+        "store_id",
+        "batch_id",
+        "line_no",
+        "date_text",
+        "bill_no",
+        "sales_type",
+        canonical_amount("tot_amt", study.amount_limit).alias("amount"),
     )
 
 
-def daily_rollup(bills_df: DataFrame, distinct_bills: bool = False) -> DataFrame:
-    """One row per shop and trading day.
+def with_bill_dates(lines: DataFrame) -> DataFrame:
+    """Bill rows with a parsed ``date`` (lines whose text is not a real date are dropped)."""
+    if "date" in lines.columns:
+        return lines
+    cols = [c for c in lines.columns if c != "date_text"]
+    parsed = lines.select(*cols[:1], parse_day_first("date_text").alias("date"), *cols[1:])
+    return parsed.where(F.col("date").isNotNull())
 
-    ``revenue``: exact decimal sum of non-null amounts (NULL if none);
-    ``bill_rows``: rows, repeats and NULL amounts counted; ``amount_rows``:
-    non-null amounts; ``numbered_rows``: rows with a bill number;
-    ``mean_bill``: exact mean of the non-null amounts.  ``distinct_bills``
-    (distinct non-null bill numbers) costs a second shuffle and is added only
-    on request.
-    """
+
+def bills(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Bill rows: ``store_id, date, batch_id, line_no, bill_no, sales_type, amount``."""
+    return with_bill_dates(bill_lines(pos_export, study))
+
+
+def _rollup_aggs(payment_types: tuple[str, ...], extremes: bool) -> list:
     aggs = [
         F.sum("amount").alias("revenue"),
         F.count(F.lit(1)).alias("bill_rows"),
         F.count("amount").alias("amount_rows"),
         F.count("bill_no").alias("numbered_rows"),
     ]
-    if distinct_bills:
-        aggs.append(F.count_distinct("bill_no").alias("distinct_bills"))
-    return (
-        bills_df.groupBy(*DAY_KEYS)
-        .agg(*aggs)
-        .withColumn("mean_bill", mean_decimal("revenue", "amount_rows"))
-    )
+    aggs += [F.count_if(F.col("sales_type") == F.lit(t)).alias(f"{t.lower()}_rows") for t in payment_types]
+    if extremes:
+        aggs += [F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount")]
+    return aggs
+
+
+def _merge_aggs(payment_types: tuple[str, ...], extremes: bool) -> list:
+    cols = ["revenue", "bill_rows", "amount_rows", "numbered_rows"] + [f"{t.lower()}_rows" for t in payment_types]
+    aggs = [F.sum(c).alias(c) for c in cols]
+    if extremes:
+        aggs += [F.min("min_amount").alias("min_amount"), F.max("max_amount").alias("max_amount")]
+    return aggs
+
+
+def daily_rollup(
+    lines: DataFrame,
+    distinct_bills: bool = False,
+    payment_types: tuple[str, ...] = (),
+    extremes: bool = False,
+) -> DataFrame:
+    """One row per shop and trading day.
+
+    ``revenue``: exact decimal sum of non-null amounts (NULL if none);
+    ``bill_rows``: rows, repeats and NULL amounts counted; ``amount_rows``:
+    non-null amounts; ``numbered_rows``: rows with a bill number;
+    ``mean_bill``: exact mean of the non-null amounts.  On request:
+    ``distinct_bills`` (distinct non-null bill numbers), ``<type>_rows`` (rows
+    whose payment type is exactly each given text) and ``min_amount`` /
+    ``max_amount``.
+
+    ``lines`` carry either a parsed ``date`` or the raw ``date_text``.
+    """
+    aggs = _rollup_aggs(payment_types, extremes)
+    if "date" in lines.columns:
+        keys = [*DAY_KEYS] + (["bill_no"] if distinct_bills else [])
+        per_key = lines.groupBy(*keys).agg(*aggs)
+    else:
+        keys = ["store_id", "date_text"] + (["bill_no"] if distinct_bills else [])
+        per_text = lines.groupBy(*keys).agg(*aggs)
+        per_key = with_bill_dates(per_text)
+    if distinct_bills or "date" not in lines.columns:
+        merge = _merge_aggs(payment_types, extremes)
+        if distinct_bills:
+            merge.append(F.count_distinct("bill_no").alias("distinct_bills"))
+        daily = per_key.groupBy(*DAY_KEYS).agg(*merge)
+    else:
+        daily = per_key
+    return daily.withColumn("mean_bill", mean_decimal("revenue", "amount_rows"))
 
 
 def with_period(df: DataFrame, study: Study, date_col: str = "date") -> DataFrame:

@@ -59,7 +59,7 @@ def event_dates(calendar: DataFrame, *seqs: int) -> DataFrame:
 
 def store_event_periods(bills: DataFrame, calendar: DataFrame) -> DataFrame:
     """Label every shop's trading dates with the periods its own recorded events open."""
-    days = bills.select("store_id", "date").distinct()
+    days = daily_rollup(bills).select("store_id", "date")
     return with_own_periods(days, calendar).select(
         "store_id", "date", "period_name", "period_order", "event_kind", "period_start"
     )
@@ -190,12 +190,9 @@ def store_event_weekday_weekend(bills: DataFrame, calendar: DataFrame, study: St
 
 def store_event_payment_mix(bills: DataFrame, calendar: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop and own-event period: percent of bill rows paid in cash, by card and split."""
-    daily_counts = payment_counts(bills, ("store_id", "date"), study)
-    labelled = with_own_periods(daily_counts, calendar)
-    types = [f"{t.lower()}_rows" for t in study.payment_types]
-    sums = labelled.groupBy(*OWN_PERIOD_KEYS).agg(
-        F.sum("bill_rows").alias("bill_rows"), *[F.sum(c).alias(c) for c in types]
-    )
+    daily = daily_rollup(bills, payment_types=study.payment_types)
+    labelled = with_own_periods(daily, calendar)
+    sums = payment_counts(labelled, OWN_PERIOD_KEYS, study)
     pct = [percent_of(f"{t.lower()}_rows", "bill_rows").alias(f"{t.lower()}_pct") for t in study.payment_types]
     return sums.select("store_id", "period_name", "period_order", *pct)
 

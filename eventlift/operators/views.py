@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.functions import day_type, mean_double, month_start, to_double
-from eventlift.operators.bills import daily_rollup, with_period
+from eventlift.operators.bills import daily_rollup, with_bill_dates, with_period
 from eventlift.study import DEFAULT_STUDY, Study
 
 
 def period_calendar(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """``store_id, date, period_name, period_order`` for each shop's trading dates."""
-    days = bills.select("store_id", "date").distinct()
+    days = daily_rollup(bills).select("store_id", "date")
     return with_period(days, study).select("store_id", "date", "period_name", "period_order")
 
 
@@ -39,7 +39,7 @@ def daily_day_type(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def sales_enriched(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Each bill with its period, day type and month; a projection, no shuffle."""
-    return with_period(bills, study).select(
+    return with_period(with_bill_dates(bills), study).select(
         "store_id",
         "batch_id",
         "line_no",
@@ -68,8 +68,9 @@ def daily_sales(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 def monthly_trend(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop and calendar month: revenue and bill rows."""
     return (
-        bills.groupBy("store_id", month_start("date").alias("month"))
-        .agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transaction_count"))
+        daily_rollup(bills)
+        .groupBy("store_id", month_start("date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"), F.sum("bill_rows").alias("transaction_count"))
         .select(
             "store_id",
             "month",
@@ -81,8 +82,8 @@ def monthly_trend(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
 
 def transaction_value_stats(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop: mean, smallest and largest bill value over non-null amounts."""
-    return bills.groupBy("store_id").agg(
-        mean_double(F.sum("amount"), F.count("amount")).alias("avg_transaction_value"),
-        to_double(F.min("amount")).alias("min_transaction_value"),
-        to_double(F.max("amount")).alias("max_transaction_value"),
+    return daily_rollup(bills, extremes=True).groupBy("store_id").agg(
+        mean_double(F.sum("revenue"), F.sum("amount_rows")).alias("avg_transaction_value"),
+        to_double(F.min("min_amount")).alias("min_transaction_value"),
+        to_double(F.max("max_amount")).alias("max_transaction_value"),
     )

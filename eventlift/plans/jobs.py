@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlift.functions import mean_decimal, mean_double, percent_of
+from eventlift.functions import mean_double, percent_of
 from eventlift.operators import analysis, calendar, cleaning, constraints, counterfactual, exports, quality, views
-from eventlift.operators.bills import with_period
+from eventlift.operators.bills import daily_rollup, with_period
 from eventlift.plans.reports import load_bills
 from eventlift.sources import csv, tables
 from eventlift.sources.schemas import CANONICAL_SALES
@@ -177,13 +177,7 @@ def period_summary(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     period, instead of joining four separately computed reports.
     """
     types = [t.lower() for t in study.payment_types]
-    day = bills.groupBy("store_id", "date").agg(
-        F.sum("amount").alias("revenue"),
-        F.count(F.lit(1)).alias("bill_rows"),
-        F.count("amount").alias("amount_rows"),
-        *[F.count_if(F.col("sales_type") == F.lit(t)).alias(f"{t.lower()}_rows") for t in study.payment_types],
-    )
-    day = with_period(day.withColumn("mean_bill", mean_decimal("revenue", "amount_rows")), study)
+    day = with_period(daily_rollup(bills, payment_types=study.payment_types), study)
     per = day.groupBy("store_id", "period_name", "period_order").agg(
         mean_double(F.sum("revenue"), F.count("revenue")).alias("avg_daily_sales"),
         mean_double(F.sum("bill_rows"), F.count("bill_rows")).alias("avg_daily_transactions"),

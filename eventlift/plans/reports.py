@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlift.operators import analysis, approx, counterfactual, views
-from eventlift.operators.bills import bills
+from eventlift.operators.bills import bill_lines
 from eventlift.sources import tables
 from eventlift.study import DEFAULT_STUDY, Study
 
 
 def load_bills(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    return bills(tables.pos_export(spark, data_dir), study)
+    return bill_lines(tables.pos_export(spark, data_dir), study)
 
 
 def period_calendar(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
