@@ -5,12 +5,16 @@ amount is ``tot_amt`` rounded half away from zero to 2 places, NULL when it
 does not fit decimal(10,2).  Repeated lines are kept.
 
 ``daily_rollup`` reduces any number of bills to one row per shop and trading
-day.  On raw export lines it first aggregates by the date *text* (partial
-aggregation before the shuffle), parses only the distinct texts that
-survive, and then merges texts that name the same day (``5-4-2025`` and
-``05-04-2025``).  Parsing is the costly per-row step, so it runs once per
-shop and text instead of once per line, and a shop holding a large share of
-all lines is still spread over its many days.
+day.  Without distinct bill counts, raw export lines are first aggregated by
+the date *text* (partial aggregation before the shuffle, so the shuffle
+carries one row per shop, text and map task), the surviving texts are parsed
+into dates and texts that name the same day (``5-4-2025`` and
+``05-04-2025``) are merged.  The filter that drops unreadable dates still
+sees every line, since Catalyst pushes it below the aggregate.  With distinct
+bill counts the key holds the bill number, so pre-aggregating by text would
+not shrink the lines; they are parsed line by line and go through a single
+shuffle on shop, day and bill number, which spreads a shop holding a large
+share of all lines over its many days and bills.
 """
 
 from __future__ import annotations
@@ -103,20 +107,16 @@ def daily_rollup(
     ``lines`` carry either a parsed ``date`` or the raw ``date_text``.
     """
     aggs = _rollup_aggs(payment_types, extremes)
-    if "date" in lines.columns:
-        keys = [*DAY_KEYS] + (["bill_no"] if distinct_bills else [])
-        per_key = lines.groupBy(*keys).agg(*aggs)
-    else:
-        keys = ["store_id", "date_text"] + (["bill_no"] if distinct_bills else [])
-        per_text = lines.groupBy(*keys).agg(*aggs)
-        per_key = with_bill_dates(per_text)
-    if distinct_bills or "date" not in lines.columns:
+    if distinct_bills:
+        per_bill = with_bill_dates(lines).groupBy(*DAY_KEYS, "bill_no").agg(*aggs)
         merge = _merge_aggs(payment_types, extremes)
-        if distinct_bills:
-            merge.append(F.count_distinct("bill_no").alias("distinct_bills"))
-        daily = per_key.groupBy(*DAY_KEYS).agg(*merge)
+        merge.append(F.count("bill_no").alias("distinct_bills"))
+        daily = per_bill.groupBy(*DAY_KEYS).agg(*merge)
+    elif "date" in lines.columns:
+        daily = lines.groupBy(*DAY_KEYS).agg(*aggs)
     else:
-        daily = per_key
+        per_text = lines.groupBy("store_id", "date_text").agg(*aggs)
+        daily = with_bill_dates(per_text).groupBy(*DAY_KEYS).agg(*_merge_aggs(payment_types, extremes))
     return daily.withColumn("mean_bill", mean_decimal("revenue", "amount_rows"))
 
 
