@@ -208,6 +208,34 @@ def payment_counts(daily: DataFrame, keys, study: Study) -> DataFrame:
     return daily.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
 
 
+def summary_figures(daily: DataFrame, keys, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """One wide row per group of shop-days: volume, basket, distribution and payment mix.
+
+    ``daily`` is a rollup made with the study's payment types and labelled
+    with ``keys``; a single aggregation gives every figure, so no report is
+    computed twice and joined back.
+    """
+    types = [t.lower() for t in study.payment_types]
+    per = daily.groupBy(*keys).agg(
+        mean_double(F.sum("revenue"), F.count("revenue")).alias("avg_daily_sales"),
+        mean_double(F.sum("bill_rows"), F.count("bill_rows")).alias("avg_daily_transactions"),
+        mean_double(F.sum("mean_bill"), F.count("mean_bill")).alias("avg_bill_value"),
+        F.median(F.col("revenue").cast("double")).alias("median_daily_sales"),
+        F.stddev_samp(F.col("revenue").cast("double")).alias("stddev_daily_sales"),
+        F.sum("bill_rows").alias("bill_rows"),
+        *[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in types],
+    )
+    return per.select(
+        *keys,
+        "avg_daily_sales",
+        "avg_daily_transactions",
+        "avg_bill_value",
+        "median_daily_sales",
+        "stddev_daily_sales",
+        *[percent_of(f"{t}_rows", "bill_rows").alias(f"{t}_pct") for t in types],
+    )
+
+
 def payment_mix(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop and period: percent of bill rows paid in cash, by card and split.
 

@@ -13,8 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlift.functions import day_type, mean_decimal, mean_double, percent_of, to_double, week_number
-from eventlift.operators.analysis import daily_revenue_distribution, payment_counts, retention_figures
+from eventlift.functions import (
+    day_type,
+    mean_decimal,
+    mean_double,
+    month_start,
+    percent_of,
+    to_double,
+    week_number,
+)
+from eventlift.operators.analysis import (
+    daily_revenue_distribution,
+    payment_counts,
+    retention_figures,
+    summary_figures,
+)
 from eventlift.operators.bills import daily_rollup
 from eventlift.operators.counterfactual import with_baseline
 from eventlift.study import DEFAULT_STUDY, Study
@@ -197,6 +210,42 @@ def store_event_payment_mix(bills: DataFrame, calendar: DataFrame, study: Study
     return sums.select("store_id", "period_name", "period_order", *pct)
 
 
+def store_event_monthly_trend(bills: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per shop, month and own-event period: trading days, revenue and bill rows.
+
+    A month cut by one of the shop's events gives one row for each period it
+    touches, so the trend shows where inside a month the trade changed.
+    """
+    daily = _own_daily(bills, calendar).withColumn("month", month_start("date"))
+    return (
+        daily.groupBy("store_id", "month", "period_order", "period_name")
+        .agg(
+            F.count(F.lit(1)).alias("trading_days"),
+            to_double(F.sum("revenue")).alias("monthly_sales"),
+            F.sum("bill_rows").alias("monthly_transactions"),
+        )
+        .select(
+            "store_id", "month", "period_name", "period_order", "trading_days", "monthly_sales", "monthly_transactions"
+        )
+    )
+
+
+def store_event_summary(bills: DataFrame, calendar: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per shop and own-event period: the wide report row of volume, basket, distribution and payment mix."""
+    daily = with_own_periods(daily_rollup(bills, payment_types=study.payment_types), calendar)
+    return summary_figures(daily, OWN_PERIOD_KEYS, study).select(
+        "store_id",
+        "period_name",
+        "period_order",
+        "avg_daily_sales",
+        "avg_daily_transactions",
+        "avg_bill_value",
+        "median_daily_sales",
+        "stddev_daily_sales",
+        *[f"{t.lower()}_pct" for t in study.payment_types],
+    )
+
+
 def store_event_counterfactual(features: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per shop: baseline fitted before its own first event and the revenue above it from that event on."""
     dates = event_dates(calendar, 1).where(F.col("event1_date").isNotNull())

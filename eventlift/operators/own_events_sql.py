@@ -162,3 +162,34 @@ SELECT f.store_id, max(f.e1) AS event_date, max(c.n_train) AS n_train, max(c.int
 FROM ef f JOIN coef c ON f.store_id = c.store_id
 GROUP BY 1
 """
+
+STORE_EVENT_MONTHLY_TREND_SQL = f"""{_OWN_DAILY}
+SELECT store_id, date_trunc('month', date)::DATE AS month, period_name, period_order,
+       count(*) AS trading_days, sum(revenue)::DOUBLE AS monthly_sales, sum(bill_rows) AS monthly_transactions
+FROM od GROUP BY 1, 2, 3, 4
+"""
+
+STORE_EVENT_SUMMARY_REPORT_SQL = f"""{_OWN_DAILY},
+pay AS (
+    SELECT p.store_id, p.period_order, count(*) AS total,
+           count(*) FILTER (WHERE b.sales_type = 'CASH') AS cash,
+           count(*) FILTER (WHERE b.sales_type = 'CARD') AS card,
+           count(*) FILTER (WHERE b.sales_type = 'SPLIT') AS split
+    FROM bills b JOIN periods p ON b.store_id = p.store_id AND b.date = p.date
+    GROUP BY 1, 2
+),
+per AS (
+    SELECT store_id, period_name, period_order,
+           sum(revenue)::DOUBLE / count(revenue) AS avg_daily_sales,
+           sum(bill_rows)::DOUBLE / count(*) AS avg_daily_transactions,
+           avg(mean_bill) AS avg_bill_value,
+           quantile_cont(revenue::DOUBLE, 0.5) AS median_daily_sales,
+           stddev_samp(revenue::DOUBLE) AS stddev_daily_sales
+    FROM od GROUP BY 1, 2, 3
+)
+SELECT per.*,
+       (((20000 * cash + total) // (2 * total)) / 100)::DECIMAL(5,2) AS cash_pct,
+       (((20000 * card + total) // (2 * total)) / 100)::DECIMAL(5,2) AS card_pct,
+       (((20000 * split + total) // (2 * total)) / 100)::DECIMAL(5,2) AS split_pct
+FROM per JOIN pay ON per.store_id = pay.store_id AND per.period_order = pay.period_order
+"""

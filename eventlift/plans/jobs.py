@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlift.functions import mean_double, percent_of
 from eventlift.operators import analysis, calendar, cleaning, constraints, counterfactual, exports, quality, views
 from eventlift.operators.bills import daily_rollup, with_period
 from eventlift.plans.reports import load_bills
@@ -21,6 +20,19 @@ from eventlift.sources.schemas import CANONICAL_SALES
 from eventlift.sources.storage import fresh_dir, materialize, replace_parquet
 from eventlift.study import DEFAULT_STUDY, Study
 
+SUMMARY_COLUMNS = (
+    "store_id",
+    "period_name",
+    "period_order",
+    "avg_daily_sales",
+    "avg_daily_transactions",
+    "avg_bill_value",
+    "median_daily_sales",
+    "stddev_daily_sales",
+    "cash_pct",
+    "card_pct",
+    "split_pct",
+)
 INFERRED_COLUMNS = {"store_id": "bigint", "date": "date", "total_amt": "double"}
 
 
@@ -176,28 +188,9 @@ def period_summary(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     One shop-day rollup (with payment counts) feeds one aggregation per
     period, instead of joining four separately computed reports.
     """
-    types = [t.lower() for t in study.payment_types]
     day = with_period(daily_rollup(bills, payment_types=study.payment_types), study)
-    per = day.groupBy("store_id", "period_name", "period_order").agg(
-        mean_double(F.sum("revenue"), F.count("revenue")).alias("avg_daily_sales"),
-        mean_double(F.sum("bill_rows"), F.count("bill_rows")).alias("avg_daily_transactions"),
-        mean_double(F.sum("mean_bill"), F.count("mean_bill")).alias("avg_bill_value"),
-        F.median(F.col("revenue").cast("double")).alias("median_daily_sales"),
-        F.stddev_samp(F.col("revenue").cast("double")).alias("stddev_daily_sales"),
-        F.sum("bill_rows").alias("bill_rows"),
-        *[F.sum(f"{t}_rows").alias(f"{t}_rows") for t in types],
-    )
-    return per.select(
-        "store_id",
-        "period_name",
-        "period_order",
-        "avg_daily_sales",
-        "avg_daily_transactions",
-        "avg_bill_value",
-        "median_daily_sales",
-        "stddev_daily_sales",
-        *[percent_of(f"{t}_rows", "bill_rows").alias(f"{t}_pct") for t in types],
-    )
+    figures = analysis.summary_figures(day, ("store_id", "period_name", "period_order"), study)
+    return figures.select(*SUMMARY_COLUMNS)
 
 
 def period_summary_report(

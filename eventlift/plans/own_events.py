@@ -1,4 +1,8 @@
-"""Jobs that cut each shop's trade by its own recorded events (``store_events``)."""
+"""Jobs that cut each shop's trade by its own recorded events (``store_events``).
+
+The report job writes its table under ``output_dir`` (by default a fresh
+folder under the shared checkpoint folder), replacing an earlier run there.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from eventlift.operators import own_events
 from eventlift.operators.calendar import event_calendar
 from eventlift.plans.reports import load_bills, load_features
 from eventlift.sources import tables
+from eventlift.sources.storage import fresh_dir, replace_parquet
 from eventlift.study import DEFAULT_STUDY, Study
 
 
@@ -54,3 +59,17 @@ def store_event_counterfactual(spark: SparkSession, data_dir: str, study: Study
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     retention = store_event_retention(spark, data_dir)
     return own_events.retention_by_segment(retention, tables.stores(spark, data_dir))
+
+
+def store_event_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return own_events.store_event_monthly_trend(load_bills(spark, data_dir), load_calendar(spark, data_dir))
+
+
+def store_event_summary_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Write the portfolio report table per shop and own-event period and return it read back."""
+    out = output_dir.rstrip("/") if output_dir else fresh_dir(spark, "store_event_summary_report")
+    report = own_events.store_event_summary(load_bills(spark, data_dir, study), load_calendar(spark, data_dir), study)
+    replace_parquet(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/report")

@@ -35,6 +35,11 @@ CASES = {
         own_events_sql.STORE_EVENT_WEEKDAY_WEEKEND_SQL,
     ),
     "store_event_payment_mix": (own_events.store_event_payment_mix, own_events_sql.STORE_EVENT_PAYMENT_MIX_SQL),
+    "store_event_monthly_trend": (own_events.store_event_monthly_trend, own_events_sql.STORE_EVENT_MONTHLY_TREND_SQL),
+    "store_event_summary_report": (
+        own_events.store_event_summary_report,
+        own_events_sql.STORE_EVENT_SUMMARY_REPORT_SQL,
+    ),
     "store_event_counterfactual": (
         own_events.store_event_counterfactual,
         own_events_sql.STORE_EVENT_COUNTERFACTUAL_SQL,
