@@ -160,10 +160,11 @@ def total_uplift(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
 def rolling_trend(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Trailing mean of daily revenue over the shop's last ``trend_rows`` trading days (rows, not calendar days)."""
-    return features.select("store_id", "date", "total_amt", _trend(study).alias("trend"))
+    return features.select("store_id", "date", "total_amt", trailing_trend(study).alias("trend"))
 
 
-def _trend(study: Study) -> Column:
+def trailing_trend(study: Study = DEFAULT_STUDY) -> Column:
+    """Mean of ``total_amt`` over the shop's last ``trend_rows`` rows; NULL until that many rows exist."""
     k = study.trend_rows
     frame = _shop().orderBy("date").rowsBetween(-(k - 1), 0)
     return F.when(F.count(F.lit(1)).over(frame) == k, F.avg("total_amt").over(frame))
@@ -186,7 +187,7 @@ def actual_vs_baseline(features: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
         "store_id",
         "date",
         "total_amt",
-        _trend(study).alias("trend"),
+        trailing_trend(study).alias("trend"),
         F.when(F.col("date") >= e1, F.col("predicted_baseline")).alias("predicted_baseline"),
         F.when(marker != "", marker).alias("event_marker"),
     )

@@ -29,7 +29,7 @@ from eventlift.operators.analysis import (
     summary_figures,
 )
 from eventlift.operators.bills import daily_rollup
-from eventlift.operators.counterfactual import with_baseline
+from eventlift.operators.counterfactual import trailing_trend, with_baseline
 from eventlift.study import DEFAULT_STUDY, Study
 
 # Name of the period before a shop's first recorded event.
@@ -265,6 +265,45 @@ def store_event_counterfactual(features: DataFrame, calendar: DataFrame) -> Data
     )
 
 
+def event_names(calendar: DataFrame, *seqs: int) -> DataFrame:
+    """Per shop with events: date and opened period name of each requested event number."""
+    cols = []
+    for k in seqs:
+        this = F.col("event_seq") == k
+        cols += [
+            F.max(F.when(this, F.col("event_date"))).alias(f"event{k}_date"),
+            F.max(F.when(this, F.col("period_name"))).alias(f"event{k}_name"),
+        ]
+    return calendar.groupBy("store_id").agg(*cols)
+
+
+def store_event_actual_vs_baseline(
+    features: DataFrame, calendar: DataFrame, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The chart table per shop against its own events: actual revenue, trend, baseline and markers.
+
+    Only shops with an event 1 appear.  The baseline is fitted on the shop's
+    days before its event 1 and shown from that event on; a marker names the
+    period an event opens on the shop's first trading day on or after it.
+    """
+    events = event_names(calendar, 1, 2).where(F.col("event1_date").isNotNull())
+    fitted = with_baseline(features.join(events, "store_id"), F.col("date") < F.col("event1_date"))
+    shop = Window.partitionBy("store_id")
+    markers = []
+    for k in (1, 2):
+        first_day = F.min(F.when(F.col("date") >= F.col(f"event{k}_date"), F.col("date"))).over(shop)
+        markers.append(F.when(F.col("date") == first_day, F.col(f"event{k}_name")))
+    marker = F.concat_ws(", ", *markers)
+    return fitted.select(
+        "store_id",
+        "date",
+        "total_amt",
+        trailing_trend(study).alias("trend"),
+        F.when(F.col("date") >= F.col("event1_date"), F.col("predicted_baseline")).alias("predicted_baseline"),
+        F.when(marker != "", marker).alias("event_marker"),
+    )
+
+
 def retention_by_segment(retention: DataFrame, stores: DataFrame) -> DataFrame:
     """Per region and shop format: shops, shops with a retention figure, mean captured and mean retention."""
     seg = retention.select("store_id", "captured", "retention_pct").join(

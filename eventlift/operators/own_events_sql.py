@@ -193,3 +193,29 @@ SELECT per.*,
        (((20000 * split + total) // (2 * total)) / 100)::DECIMAL(5,2) AS split_pct
 FROM per JOIN pay ON per.store_id = pay.store_id AND per.period_order = pay.period_order
 """
+
+STORE_EVENT_ACTUAL_VS_BASELINE_SQL = f"""WITH {FEATURES_CTE}, {CALENDAR_CTE},
+en AS (
+    SELECT store_id,
+           max(CASE WHEN event_seq = 1 THEN event_date END) AS e1,
+           max(CASE WHEN event_seq = 1 THEN period_name END) AS n1,
+           max(CASE WHEN event_seq = 2 THEN event_date END) AS e2,
+           max(CASE WHEN event_seq = 2 THEN period_name END) AS n2
+    FROM cal GROUP BY 1
+),
+ef AS (
+    SELECT f.*, en.e1, en.n1, en.e2, en.n2 FROM features f JOIN en ON f.store_id = en.store_id AND en.e1 IS NOT NULL
+), {fit_cte('f.date < f.e1', features='ef')}
+SELECT f.store_id, f.date, f.total_amt,
+       CASE WHEN count(*) OVER w = 7 THEN avg(f.total_amt) OVER w END AS trend,
+       CASE WHEN f.date >= f.e1
+            THEN c.intercept + c.day_index_coef * f.day_index + c.is_weekend_coef * f.is_weekend END
+           AS predicted_baseline,
+       nullif(concat_ws(', ',
+           CASE WHEN f.date = min(CASE WHEN f.date >= f.e1 THEN f.date END) OVER (PARTITION BY f.store_id)
+                THEN f.n1 END,
+           CASE WHEN f.date = min(CASE WHEN f.date >= f.e2 THEN f.date END) OVER (PARTITION BY f.store_id)
+                THEN f.n2 END), '') AS event_marker
+FROM ef f JOIN coef c ON f.store_id = c.store_id
+WINDOW w AS (PARTITION BY f.store_id ORDER BY f.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""

@@ -56,6 +56,12 @@ def store_event_counterfactual(spark: SparkSession, data_dir: str, study: Study
     return own_events.store_event_counterfactual(load_features(spark, data_dir, study), load_calendar(spark, data_dir))
 
 
+def store_event_actual_vs_baseline(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return own_events.store_event_actual_vs_baseline(
+        load_features(spark, data_dir, study), load_calendar(spark, data_dir), study
+    )
+
+
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     retention = store_event_retention(spark, data_dir)
     return own_events.retention_by_segment(retention, tables.stores(spark, data_dir))

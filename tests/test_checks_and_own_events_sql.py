@@ -44,6 +44,10 @@ CASES = {
         own_events.store_event_counterfactual,
         own_events_sql.STORE_EVENT_COUNTERFACTUAL_SQL,
     ),
+    "store_event_actual_vs_baseline": (
+        own_events.store_event_actual_vs_baseline,
+        own_events_sql.STORE_EVENT_ACTUAL_VS_BASELINE_SQL,
+    ),
     "retention_by_segment": (own_events.retention_by_segment, own_events_sql.RETENTION_BY_SEGMENT_SQL),
 }
 
