@@ -315,3 +315,24 @@ def retention_by_segment(retention: DataFrame, stores: DataFrame) -> DataFrame:
         F.avg("captured").alias("mean_captured"),
         F.avg("retention_pct").alias("mean_retention_pct"),
     )
+
+
+def uplift_by_event_kind(counterfactual: DataFrame, calendar: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per kind of first event and region: shops, shops with a fitted uplift, mean total and mean daily uplift.
+
+    ``counterfactual`` is :func:`store_event_counterfactual`; the daily uplift
+    of a shop is its total uplift over its days from the event on.
+    """
+    kinds = calendar.where(F.col("event_seq") == 1).select("store_id", "event_kind")
+    seg = (
+        counterfactual.select("store_id", "impact_days", "total_uplift")
+        .join(kinds, "store_id")
+        .join(stores.select("store_id", "region"), "store_id", "left")
+    )
+    daily = F.when(F.col("impact_days") > 0, F.col("total_uplift") / F.col("impact_days"))
+    return seg.groupBy("event_kind", "region").agg(
+        F.count(F.lit(1)).alias("shops"),
+        F.count("total_uplift").alias("shops_with_uplift"),
+        F.avg("total_uplift").alias("mean_total_uplift"),
+        F.avg(daily).alias("mean_daily_uplift"),
+    )

@@ -219,3 +219,12 @@ SELECT f.store_id, f.date, f.total_amt,
 FROM ef f JOIN coef c ON f.store_id = c.store_id
 WINDOW w AS (PARTITION BY f.store_id ORDER BY f.date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
+
+UPLIFT_BY_EVENT_KIND_SQL = f"""WITH cf AS ({STORE_EVENT_COUNTERFACTUAL_SQL}), {CALENDAR_CTE}
+SELECT c.event_kind, s.region, count(*) AS shops, count(cf.total_uplift) AS shops_with_uplift,
+       avg(cf.total_uplift) AS mean_total_uplift,
+       avg(CASE WHEN cf.impact_days > 0 THEN cf.total_uplift / cf.impact_days END) AS mean_daily_uplift
+FROM cf JOIN cal c ON cf.store_id = c.store_id AND c.event_seq = 1
+LEFT JOIN stores s ON cf.store_id = s.store_id
+GROUP BY 1, 2
+"""

@@ -62,6 +62,12 @@ def store_event_actual_vs_baseline(spark: SparkSession, data_dir: str, study: St
     )
 
 
+def uplift_by_event_kind(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    calendar = load_calendar(spark, data_dir)
+    counterfactual = own_events.store_event_counterfactual(load_features(spark, data_dir, study), calendar)
+    return own_events.uplift_by_event_kind(counterfactual, calendar, tables.stores(spark, data_dir))
+
+
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     retention = store_event_retention(spark, data_dir)
     return own_events.retention_by_segment(retention, tables.stores(spark, data_dir))

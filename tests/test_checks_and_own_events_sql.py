@@ -48,6 +48,7 @@ CASES = {
         own_events.store_event_actual_vs_baseline,
         own_events_sql.STORE_EVENT_ACTUAL_VS_BASELINE_SQL,
     ),
+    "uplift_by_event_kind": (own_events.uplift_by_event_kind, own_events_sql.UPLIFT_BY_EVENT_KIND_SQL),
     "retention_by_segment": (own_events.retention_by_segment, own_events_sql.RETENTION_BY_SEGMENT_SQL),
 }
 
