@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the quality checks and export bookkeeping over ``pos_export``."""
 
-from eventlift.operators.bills_sql import SQL_PARSED_DATE
+from eventlift.operators.bills_sql import SQL_AMOUNT, SQL_PARSED_DATE
 
 DUPLICATE_BILLS_SQL = f"""
 SELECT store_id, {SQL_PARSED_DATE} AS date, bill_no, count(*) AS count
@@ -80,3 +80,15 @@ SELECT store_id, count(*) AS lines, count(*) FILTER (WHERE lateness > 7) AS late
        (count(*) FILTER (WHERE lateness > 7))::DOUBLE / count(*) AS late_share
 FROM d WHERE lateness IS NOT NULL GROUP BY 1
 """
+
+LATE_LINE_RESTATEMENT_SQL = f"""
+WITH d AS (
+    SELECT store_id, {SQL_PARSED_DATE} AS date, {SQL_AMOUNT} AS amount,
+           coalesce((ingested_at AT TIME ZONE 'UTC')::DATE - ({SQL_PARSED_DATE}) <= 7, false) AS on_time
+    FROM pos_export
+)
+SELECT store_id, date, count(*) AS lines, count(*) FILTER (WHERE NOT on_time) AS late_lines,
+       sum(amount) FILTER (WHERE on_time)::DOUBLE AS on_time_revenue, sum(amount)::DOUBLE AS final_revenue,
+       (coalesce(sum(amount), 0) - coalesce(sum(amount) FILTER (WHERE on_time), 0))::DOUBLE AS restated_revenue
+FROM d WHERE date IS NOT NULL GROUP BY 1, 2
+"""

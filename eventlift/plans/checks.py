@@ -43,5 +43,9 @@ def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.late_row_report(tables.pos_export(spark, data_dir))
 
 
+def late_line_restatement(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    return exports.late_line_restatement(tables.pos_export(spark, data_dir), study)
+
+
 def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.event_calendar(tables.store_events(spark, data_dir))

@@ -20,6 +20,7 @@ CASES = {
         checks_sql.BATCH_MANIFEST_RECONCILIATION_SQL,
     ),
     "late_row_report": (checks.late_row_report, checks_sql.LATE_ROW_REPORT_SQL),
+    "late_line_restatement": (checks.late_line_restatement, checks_sql.LATE_LINE_RESTATEMENT_SQL),
     "event_calendar": (checks.event_calendar, own_events_sql.EVENT_CALENDAR_UPSERT_SQL),
     "store_event_periods": (own_events.store_event_periods, own_events_sql.STORE_EVENT_PERIODS_SQL),
     "store_event_retention": (own_events.store_event_retention, own_events_sql.STORE_EVENT_RETENTION_SQL),

@@ -202,3 +202,43 @@ def test_constraint_report_lists_every_rule(spark):
     }
     repeated = canonical.unionByName(canonical.limit(1))
     assert quality.duplicate_transaction_ids(repeated).count() == 1
+
+
+def test_late_line_restatement_boundaries(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from eventlift.operators.exports import late_line_restatement
+
+    base = export_rows(
+        spark,
+        [
+            ("01-03-2025", 1, "CASH", 10, 0, 10.00),
+            ("1-3-2025", 2, "CASH", 20, 0, 20.00),
+            ("01-03-2025", 3, "CARD", 40, 0, 40.00),
+            ("01-03-2025", 4, "CARD", None, None, None),
+            ("02-03-2025", 1, "CASH", 5, 0, 5.00),
+            ("N/A", 1, "CASH", 7, 0, 7.00),
+        ],
+    )
+    # Load times: exactly 7 days after the sale, 8 days after, none, 8 days after, the same day, any.
+    loads = {
+        1: dt.datetime(2025, 3, 8, 23, 59),
+        2: dt.datetime(2025, 3, 9, 0, 1),
+        3: None,
+        4: dt.datetime(2025, 3, 9, 10, 0),
+        5: dt.datetime(2025, 3, 2, 9, 0),
+        6: dt.datetime(2025, 3, 2, 9, 0),
+    }
+    load_col = F.create_map(*[x for k, v in loads.items() for x in (F.lit(k), F.lit(v).cast("timestamp"))])
+    lines = base.withColumn("ingested_at", load_col[F.col("line_no")])
+    rows = {r.date.isoformat(): r for r in late_line_restatement(lines).collect()}
+    assert set(rows) == {"2025-03-01", "2025-03-02"}
+    day = rows["2025-03-01"]
+    assert (day.lines, day.late_lines) == (4, 3)
+    assert day.on_time_revenue == 10.0
+    assert day.final_revenue == 70.0
+    assert day.restated_revenue == 60.0
+    other = rows["2025-03-02"]
+    assert (other.lines, other.late_lines, other.on_time_revenue, other.restated_revenue) == (1, 0, 5.0, 0.0)
