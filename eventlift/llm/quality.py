@@ -119,3 +119,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out_fold: int = 1, f
     model = fit_quality(docs, labels.where(fold(F.col("doc_id"), folds) != held_out_fold))
     held_out = F.coalesce(fold(F.col("doc_id"), folds) == held_out_fold, F.lit(False))
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least 0.5, with all their columns.  Texts don't leave their partition."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = CompressedSizes(shared.value.good, shared.value.bad)
+        for batch in batches:
+            measures = np.array([sizes.measures(t.as_py() or "") for t in batch["text"]]).reshape(-1, 3)
+            yield batch.filter(pa.array(shared.value.scores(measures) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
