@@ -31,6 +31,8 @@ PASSAGE_WORDS = 12
 #: Texts of each class that training reads at most.
 TEXTS_PER_CLASS = 4000
 FOLDS = 5
+#: First rounds of training, in which every passage of a text learns its label.
+WARM_ROUNDS = 8
 
 _U64 = np.uint64
 
@@ -129,17 +131,22 @@ def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0
     params = [rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in params]
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
+    n_passages = np.bincount(p.texts, minlength=len(texts))
     for step in range(1, rounds + 1):
         vectors, softmax, bias = params
         direction = softmax[:, 1] - softmax[:, 0]
         model = ToxicityModel(vectors @ direction, bias[1] - bias[0])
         logit, best = model.logits(p)
         error = weight * (1 / (1 + np.exp(-logit)) - y)
-        # The error flows back through the chosen passages, their words and the words' n-grams.
-        seen = np.flatnonzero(best >= 0)
-        sizes, starts = p.sizes[best[seen]], p.starts[best[seen]]
+        # The error flows back through the chosen passages, their words and the words' n-grams.  At first all
+        # passages are chosen, until it shows which words the toxic texts share.
+        if step <= WARM_ROUNDS:
+            chosen, share = np.arange(len(p.texts)), (error / np.maximum(n_passages, 1))[p.texts]
+        else:
+            chosen, share = best[best >= 0], error[best >= 0]
+        sizes, starts = p.sizes[chosen], p.starts[chosen]
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        word = np.bincount(p.tokens[at], np.repeat(error[seen] / sizes, sizes), len(p.grams.counts)) / p.grams.counts
+        word = np.bincount(p.tokens[at], np.repeat(share / sizes, sizes), len(p.grams.counts)) / p.grams.counts
         used = np.flatnonzero(word[p.grams.words])
         gram = np.bincount(p.grams.buckets[used], word[p.grams.words[used]], BUCKETS)
         down = vectors.T @ gram

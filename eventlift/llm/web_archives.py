@@ -117,7 +117,7 @@ def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     # Only payloads that occur more than once are looked up.
     repeated = originals.where("copies > 1").select("sha1", "original")
     return rows.join(repeated, "sha1", "left").select(
-        "page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to")
+        "page_id", "url", "payload", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("refers_to")
     )
 
 
