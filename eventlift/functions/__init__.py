@@ -16,6 +16,7 @@ from eventlift.functions.money import (
     mean_decimal,
     mean_double,
     percent_of,
+    signed_percent,
     round_money,
     to_double,
 )
@@ -34,6 +35,7 @@ __all__ = [
     "name_of_order",
     "parse_day_first",
     "percent_of",
+    "signed_percent",
     "period_name",
     "period_order",
     "round_money",

@@ -49,6 +49,13 @@ def percent_of(part: Column | str, whole: Column | str) -> Column:
     return F.when(w > 0, (hundredths / F.lit(100)).cast("decimal(5,2)"))
 
 
+def signed_percent(part: Column, whole: Column) -> Column:
+    """100 x part / whole for whole numbers of either sign, rounded once, half away from zero, to 2 places."""
+    num, den = F.abs(part).cast("decimal(38,0)") * F.lit(20000) + F.abs(whole), F.abs(whole) * F.lit(2)
+    hundredths = (num - F.pmod(num, den)) / den * F.signum(part) * F.signum(whole)
+    return F.when(whole != 0, F.round(hundredths, 0) / F.lit(100))
+
+
 def round_money(c: Column | str) -> Column:
     """Round half away from zero to 2 places (decimal input stays exact)."""
     return F.round(_col(c), 2)

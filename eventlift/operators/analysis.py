@@ -17,6 +17,7 @@ from eventlift.functions import (
     month_start,
     percent_of,
     round_money,
+    signed_percent,
     to_double,
     week_number,
 )
@@ -276,43 +277,37 @@ def reaction_lag(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     )
 
 
-def period_means(daily: DataFrame, periods: int, order_col: str = "period_order") -> DataFrame:
-    """Per shop: exact mean daily revenue ``m1 .. m<periods>`` over each period's trading days."""
-    aggs = []
-    for k in range(1, periods + 1):
-        rev = F.when(F.col(order_col) == k, F.col("revenue"))
-        aggs.append(mean_decimal(F.sum(rev), F.count(rev)).alias(f"m{k}"))
-    return daily.groupBy("store_id").agg(*aggs)
-
-
-def retention_figures(m1: F.Column, m2: F.Column, m3: F.Column) -> dict[str, F.Column]:
-    """Uplift captured (m2 - m1), lost (m2 - m3) and retained, 100 (m3 - m1) / (m2 - m1)."""
-    return {
-        "captured": m2 - m1,
-        "lost": m2 - m3,
-        "retention": F.when(m2 != m1, (m3 - m1) * F.lit(100) / (m2 - m1)),
-    }
-
-
-def uplift_retention(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per shop: how much daily revenue the first event added and how much the second took away.
+def retention_by_shop(daily: DataFrame) -> DataFrame:
+    """Retention figures per shop from its daily revenue, labelled with ``period_order``.
 
-    Means stay in exact decimal arithmetic and are rounded half away from zero
-    to 2 places only at the end.
+    Sums and day counts are exact; every figure is rounded once, half away from zero, to 2 places.
     """
-    means = period_means(_daily_by_period(bills, study), 3)
-    m1, m2, m3 = F.col("m1"), F.col("m2"), F.col("m3")
-    fig = retention_figures(m1, m2, m3)
+    aggs = []
+    for k in (1, 2, 3):
+        revenue = F.when(F.col("period_order") == k, F.col("revenue"))
+        aggs += [F.sum(revenue).alias(f"s{k}"), F.count(revenue).alias(f"n{k}")]
+    sums = daily.groupBy("store_id").agg(*aggs)
+    m1, m2, m3 = (mean_decimal(f"s{k}", f"n{k}") for k in (1, 2, 3))
+    cents = {k: (F.col(f"s{k}") * 100).cast("decimal(38,0)") for k in (1, 2, 3)}
+    days = {k: F.col(f"n{k}").cast("decimal(38,0)") for k in (1, 2, 3)}
+    # (m3 - m1) / (m2 - m1), with the three day counts multiplied out
+    kept = (cents[3] * days[1] - cents[1] * days[3]) * days[2]
+    gained = (cents[2] * days[1] - cents[1] * days[2]) * days[3]
 
     def out(c: F.Column, name: str) -> F.Column:
         return to_double(round_money(c)).alias(name)
 
-    return means.select(
+    return sums.select(
         "store_id",
         out(m1, "pre_closure_avg_daily_sales"),
         out(m2, "post_closure_avg_daily_sales"),
         out(m3, "post_opening_avg_daily_sales"),
-        out(fig["captured"], "uplift_captured_post_closure_avg"),
-        out(fig["lost"], "uplift_lost_post_opening_avg"),
-        out(fig["retention"], "retention_percent_post_opening_avg"),
+        out(m2 - m1, "uplift_captured_post_closure_avg"),
+        out(m2 - m3, "uplift_lost_post_opening_avg"),
+        to_double(signed_percent(kept, gained)).alias("retention_percent_post_opening_avg"),
     )
+
+
+def uplift_retention(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Per shop: how much daily revenue the first event added and how much the second took away."""
+    return retention_by_shop(_daily_by_period(bills, study))

@@ -1,6 +1,6 @@
 """Approximate distributions: mergeable sketches that stay cheap for every shop at once.
 
-``percentile_approx`` and ``approx_count_distinct`` build partial sketches on
+``percentile_approx`` and ``hll_sketch_agg`` build partial sketches on
 each map task and merge them after the shuffle, so a group holding a large
 share of all rows never has to gather its values in one task.
 """
@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.operators.bills import daily_rollup, with_bill_dates, with_period
-from eventlift.operators.cleaning import broadcast_if_small
 from eventlift.study import DEFAULT_STUDY, Study
 
 # percentile_approx accuracy: the rank error is at most n / ACCURACY.
 ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# log2 of the largest distinct-count sketch; sketches of few values are exact and small.
+SKETCH_SIZE = 12
 
 
 def approx_period_median(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -36,14 +35,14 @@ def approx_distinct_bills(bills: DataFrame, study: Study = DEFAULT_STUDY) -> Dat
     """Per shop and day: exact bill rows and an approximate count of distinct bill numbers."""
     return with_bill_dates(bills).groupBy("store_id", "date").agg(
         F.count(F.lit(1)).alias("bills"),
-        F.approx_count_distinct("bill_no", DISTINCT_RSD).alias("approx_distinct_bills"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("bill_no", SKETCH_SIZE)).alias("approx_distinct_bills"),
     )
 
 
 def approx_daily_revenue_quantiles(bills: DataFrame, stores: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per region: exact count and approximate deciles of shop daily revenue over all its shops' trading days."""
     daily = daily_rollup(bills).where(F.col("revenue").isNotNull())
-    regions = broadcast_if_small(stores.select("store_id", "region"))
+    regions = stores.select("store_id", "region")
     labelled = daily.join(regions, "store_id", "left")
     levels = [k / 10 for k in range(1, 10)]
     per_region = labelled.groupBy("region").agg(

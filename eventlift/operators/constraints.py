@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.operators.quality import MAX_SALES_TYPE_CHARS
+from eventlift.sources.csv import CORRUPT_LINE
 
 RULES = ("date_null", "id_null", "bill_no_null", "id_repeated", "type_too_long", "amount_overflow", "unreadable")
 ROW_RULES = tuple(r for r in RULES if r != "id_repeated")
@@ -41,6 +42,8 @@ def typed_from_text(text: DataFrame, limit: int = 10**8) -> DataFrame:
         big = F.abs(F.round(num, 2)) >= F.lit(limit)
         overflow.append(F.coalesce(big, F.lit(False)))
         conv[c] = F.when(~big, F.round(num, 2).cast("decimal(10,2)"))
+    if CORRUPT_LINE in text.columns:
+        unreadable.append(F.col(CORRUPT_LINE).isNotNull())
     flags = {
         "_unreadable": F.greatest(*[F.coalesce(u, F.lit(False)) for u in unreadable]),
         "_overflow": F.greatest(*overflow),
@@ -96,8 +99,9 @@ def violating_rows(flagged: DataFrame) -> DataFrame:
 
 
 def raise_if_violated(report: DataFrame) -> None:
-    """Fail when any rule has violations (the small report is collected to the driver)."""
-    broken = report.where(F.col("violations") > 0).limit(20).collect()
-    if broken:
-        detail = ", ".join(f"{r['rule']}={r['violations']} (store {r['store_id']})" for r in broken)
+    """Fail when any rule has violations; the message sums them up per rule, the report has them per shop."""
+    broken = report.where(F.col("violations") > 0).groupBy("rule").agg(F.sum("violations").alias("n"), F.count("*").alias("shops"))
+    found = broken.orderBy("rule").collect()  # one row for each rule
+    if found:
+        detail = ", ".join(f"{r['rule']}={r['n']} (in {r['shops']} shops)" for r in found)
         raise ConstraintViolation(f"canonical sales constraints broken: {detail}")

@@ -25,7 +25,6 @@ from eventlift.functions import (
 from eventlift.operators.analysis import (
     daily_revenue_distribution,
     payment_counts,
-    retention_figures,
     summary_figures,
 )
 from eventlift.operators.bills import daily_rollup
@@ -101,7 +100,7 @@ def store_event_retention(bills: DataFrame, calendar: DataFrame) -> DataFrame:
         to_double(m1).alias("m1"),
         to_double(m2).alias("m2"),
         to_double(m3).alias("m3"),
-        to_double(retention_figures(m1, m2, m3)["captured"]).alias("captured"),
+        to_double(m2 - m1).alias("captured"),
         to_double(m2 - m3).alias("lost"),
         F.when(m2 != m1, kept * F.lit(100.0) / gain).alias("retention_pct"),
     )
@@ -265,16 +264,12 @@ def store_event_counterfactual(features: DataFrame, calendar: DataFrame) -> Data
     )
 
 
-def event_names(calendar: DataFrame, *seqs: int) -> DataFrame:
-    """Per shop with events: date and opened period name of each requested event number."""
-    cols = []
-    for k in seqs:
-        this = F.col("event_seq") == k
-        cols += [
-            F.max(F.when(this, F.col("event_date"))).alias(f"event{k}_date"),
-            F.max(F.when(this, F.col("period_name"))).alias(f"event{k}_name"),
-        ]
-    return calendar.groupBy("store_id").agg(*cols)
+def event_markers(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per shop and day: the names of the periods opened by events whose first trading day it is, in order."""
+    opened = days.join(calendar.select("store_id", "event_seq", "event_date", "period_name"), "store_id").where(F.col("date") >= F.col("event_date"))
+    first = opened.groupBy("store_id", "event_seq", "period_name").agg(F.min("date").alias("date"))
+    names = F.sort_array(F.collect_list(F.struct("event_seq", "period_name")))["period_name"]
+    return first.groupBy("store_id", "date").agg(F.array_join(names, ", ").alias("event_marker"))
 
 
 def store_event_actual_vs_baseline(
@@ -284,24 +279,19 @@ def store_event_actual_vs_baseline(
 
     Only shops with an event 1 appear.  The baseline is fitted on the shop's
     days before its event 1 and shown from that event on; a marker names the
-    period an event opens on the shop's first trading day on or after it.
+    period that an event opens on the shop's first trading day on or after it,
+    for every event the shop has.
     """
-    events = event_names(calendar, 1, 2).where(F.col("event1_date").isNotNull())
+    events = event_dates(calendar, 1).where(F.col("event1_date").isNotNull())
     fitted = with_baseline(features.join(events, "store_id"), F.col("date") < F.col("event1_date"))
-    shop = Window.partitionBy("store_id")
-    markers = []
-    for k in (1, 2):
-        first_day = F.min(F.when(F.col("date") >= F.col(f"event{k}_date"), F.col("date"))).over(shop)
-        markers.append(F.when(F.col("date") == first_day, F.col(f"event{k}_name")))
-    marker = F.concat_ws(", ", *markers)
-    return fitted.select(
+    chart = fitted.select(
         "store_id",
         "date",
         "total_amt",
         trailing_trend(study).alias("trend"),
         F.when(F.col("date") >= F.col("event1_date"), F.col("predicted_baseline")).alias("predicted_baseline"),
-        F.when(marker != "", marker).alias("event_marker"),
     )
+    return chart.join(event_markers(features.select("store_id", "date"), calendar), ["store_id", "date"], "left")
 
 
 def retention_by_segment(retention: DataFrame, stores: DataFrame) -> DataFrame:

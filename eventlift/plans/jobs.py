@@ -17,7 +17,7 @@ from eventlift.operators.bills import daily_rollup, with_period
 from eventlift.plans.reports import load_bills
 from eventlift.sources import csv, tables
 from eventlift.sources.schemas import CANONICAL_SALES
-from eventlift.sources.storage import fresh_dir, materialize, replace_parquet
+from eventlift.sources.storage import fresh_dir, materialize, replace_parquet, latest_version, write_next_version
 from eventlift.study import DEFAULT_STUDY, Study
 
 SUMMARY_COLUMNS = (
@@ -73,16 +73,16 @@ def reload_canonical_csv(
 ) -> DataFrame:
     """Reload canonical CSV files under the canonical schema and report violations per rule and shop.
 
-    Strict mode fails on any violation.  Lenient mode writes the violating
-    rows to ``quarantine_dir`` (when given) and returns the report.
+    The violating rows go to ``quarantine_dir``, when given.  After that, strict
+    mode fails on any violation; lenient mode returns the report.
     """
     typed = constraints.typed_from_text(csv.read_csv_text(spark, path))
     flagged = constraints.with_rule_flags(typed)
     report = constraints.constraint_report(flagged)
+    if quarantine_dir:
+        replace_parquet(constraints.violating_rows(flagged), quarantine_dir)
     if strict:
         constraints.raise_if_violated(report)
-    elif quarantine_dir:
-        replace_parquet(constraints.violating_rows(flagged), quarantine_dir)
     return report
 
 
@@ -122,13 +122,13 @@ def retention_from_canonical(
 ) -> DataFrame:
     """Reload the canonical table, report its constraint violations per rule and shop, write per-shop retention.
 
-    In strict mode a broken rule stops the job before anything is written.
+    In strict mode a broken rule stops the job after the full report is written and before any result is.
     """
     canonical = spark.read.schema(CANONICAL_SALES).parquet(canonical_path)
     report = constraints.constraint_report(constraints.with_rule_flags(canonical))
-    if strict:
-        constraints.raise_if_violated(report)
     replace_parquet(report, f"{output_dir}/violations")
+    if strict:
+        constraints.raise_if_violated(spark.read.parquet(f"{output_dir}/violations"))
     retention = analysis.uplift_retention(cleaning.canonical_bills(canonical), study)
     replace_parquet(retention, f"{output_dir}/retention")
     return spark.read.parquet(f"{output_dir}/retention")
@@ -148,15 +148,14 @@ def retention_study(
 
 
 def upsert_event_calendar(spark: SparkSession, records: DataFrame, calendar_path: str) -> DataFrame:
-    """Merge event records into the calendar table at ``calendar_path`` (created when absent)."""
-    try:
-        existing = spark.read.parquet(calendar_path)
-    except Exception:
-        existing = None
+    """Merge event records into the calendar table at ``calendar_path`` (created when absent).
+
+    Each merge writes a new version beside the old ones, so a failed write leaves the last one in force.
+    """
+    existing = latest_version(spark, calendar_path)
     merged = calendar.event_calendar(records) if existing is None else calendar.merge_event_calendar(existing, records)
-    # The merge reads the table it replaces: materialise it first.
-    replace_parquet(materialize(merged, "event_calendar_merge"), calendar_path)
-    return spark.read.parquet(calendar_path)
+    write_next_version(merged, calendar_path)
+    return latest_version(spark, calendar_path)
 
 
 def event_calendar_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def retention_stream(
     study: Study = DEFAULT_STUDY,
 ) -> DataFrame:
     _run(spark, source, output_dir, es.retention_handler(output_dir, study), max_files_per_trigger)
-    return spark.read.parquet(f"{output_dir}/retention")
+    return es.read_retention(spark, output_dir)
 
 
 def quality_monitor(

@@ -26,7 +26,9 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 # Marker that no field holds: an unquoted empty field is then the only NULL.
-NULL_MARKER = "\u0001"
+NULL_MARKER = "\u0001\u0002no value in this field\u0002\u0001"
+# Fields of a line that has too few or too many of them.
+CORRUPT_LINE = "_corrupt_line"
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,6 +39,7 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": NULL_MARKER,
     "dateFormat": "yyyy-MM-dd",
+    "columnPruning": "false",
 }
 
 
@@ -62,9 +65,13 @@ def read_sales_csv(spark: SparkSession, path: str, schema: T.StructType = CANONI
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType = CANONICAL_SALES) -> DataFrame:
-    """Read an export with the declared column names, every field as text, so that bad fields can be counted."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    return spark.read.schema(text).options(**READ_OPTIONS).option("enforceSchema", "false").csv(path)
+    """Read an export with the declared column names, every field as text, so that bad fields can be counted.
+
+    A line with too few or too many fields has its text in ``CORRUPT_LINE``.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*schema.names, CORRUPT_LINE]])
+    options = {**READ_OPTIONS, "enforceSchema": "false", "columnNameOfCorruptRecord": CORRUPT_LINE}
+    return spark.read.schema(text).options(**options).csv(path)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
@@ -72,9 +79,12 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: dict[str, str])
 
     ``columns`` maps header names to Spark type names; ``date`` columns are
     parsed as ISO dates.  Each conversion is a column expression, so no
-    separate pass over the files is needed to infer types.
+    separate pass over the files is needed to infer types.  All files must
+    name the same columns in the same order; a file that differs fails the read.
     """
-    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    names = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path).columns
+    header = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    raw = spark.read.schema(header).options(**READ_OPTIONS).option("enforceSchema", "false").csv(path)
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns {missing}; found {raw.columns}")
@@ -96,11 +106,7 @@ def read_raw_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     from eventlift.sources.schemas import RAW_EXPORT_CSV
 
-    return (
-        spark.read.schema(RAW_EXPORT_CSV)
-        .options(**READ_OPTIONS)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "true")
-        .csv(path)
-        .select([F.col(f"`{f.name}`") for f in RAW_EXPORT_CSV.fields])
-    )
+    raw = spark.read.schema(RAW_EXPORT_CSV).options(**READ_OPTIONS).option("mode", "FAILFAST").option("enforceSchema", "true").csv(path)
+    # Holds for every line, and has each field converted whichever columns are used later.
+    every_field = F.concat_ws("", *[F.col(f"`{name}`").cast("string") for name in raw.columns])
+    return raw.where(every_field != NULL_MARKER)

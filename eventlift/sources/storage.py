@@ -63,9 +63,24 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-    """Drop catalog table ``name`` if present and recreate it from ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written versions under ``path``, in order; none when it doesn't exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("version=")]
+    done = [f for f in folders if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return sorted(int(f.getName().removeprefix("version=")) for f in done)
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest completely written version of the table at ``path``, or None when there is none."""
+    found = versions(spark, path)
+    return spark.read.parquet(f"{path}/version={found[-1]}") if found else None
+
+
+def write_next_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the newest version of the table at ``path``; it counts once Spark has marked it complete."""
+    number = max(versions(df.sparkSession, path), default=0) + 1
+    replace_parquet(df, f"{path}/version={number}")

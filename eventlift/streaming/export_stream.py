@@ -14,11 +14,11 @@ micro-batch in ``foreachBatch`` and follows the same rules:
   ``epoch=N`` folders in overwrite mode; a micro-batch replayed after a
   restart rewrites the same folders instead of appending twice, and the
   duplicate check reads only epochs before ``N``.
-* **Guarded merges.**  Tables updated in place (daily sales, per-shop
-  period sums, per-file counts) record in each row the last epoch applied.
-  A replayed epoch finds its own number there and leaves the row alone; the
-  values before the epoch's change are kept next to the new ones, so later
-  tables derived from the change can still be updated on replay.
+* **Nothing is replaced.**  A micro-batch stores what it adds to a shop's day
+  or a file's counts, a row for each, and readers sum these up.  Retention
+  figures are stored for the shops that a micro-batch touched, and the newest
+  row of a shop counts.  A write that fails half-way can harm only the folder
+  of its own micro-batch, which the replay writes again.
 
 Nothing is dropped for arriving late: no watermark discards rows, however
 old the sale date of a late line.  The checkpoint location records which
@@ -33,14 +33,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlift.functions import canonical_amount, is_day_first_date, month_start, parse_day_first
+from eventlift.operators.analysis import retention_by_shop
+from eventlift.operators.bills import with_period
 from eventlift.operators.exports import LINE_KEY, utc_date
 from eventlift.sources.schemas import POS_EXPORT
-from eventlift.sources.storage import materialize
+from eventlift.study import DEFAULT_STUDY, Study
 
 EPOCH = "epoch"
-LAST_EPOCH = "last_epoch"
-# Stored type of merged money sums, fixed so that every epoch writes the same Parquet type.
+# Stored type of money sums, fixed so that every epoch writes the same Parquet type.
 SUM_TYPE = "decimal(30,2)"
+DAILY_SCHEMA = f"store_id bigint, date date, revenue {SUM_TYPE}, bills bigint, amount_rows bigint, {EPOCH} bigint"
+# Files of a micro-batch, so that a backlog doesn't become a single one.
+FILES_PER_TRIGGER = 1000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -66,8 +70,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 def read_export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Export lines as a stream, under the declared schema, oldest files first."""
     reader = spark.readStream.schema(POS_EXPORT).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
     return reader.parquet(stream_source_path(spark, source))
 
 
@@ -106,9 +109,7 @@ def new_lines(batch: DataFrame, epoch_id: int, log_root: str, columns: list[Colu
     """
     spark = batch.sparkSession
     day = utc_date("ingested_at")
-    lines = batch.dropDuplicates(list(LINE_KEY)).select(
-        *LINE_KEY, *columns, day.alias("ingest_day"), month_start(day).alias("ingest_month")
-    )
+    lines = batch.select(*LINE_KEY, *columns, day.alias("ingest_day"), month_start(day).alias("ingest_month")).distinct()
     days = [r[0] for r in lines.select("ingest_day").distinct().collect()]
     if path_exists(spark, log_root) and days:
         months = sorted({d.replace(day=1) for d in days})
@@ -158,14 +159,10 @@ def incremental_ingest_handler(output_dir: str) -> Callable[[DataFrame, int], No
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
-        try:
-            cols = clean_line_columns() + [F.col("date_text")]
-            fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", cols)
-            bad = fresh.where(F.col("date_text").isNotNull() & F.col("date").isNull())
-            write_epoch(bad.drop("ingest_day", "ingest_month"), f"{output_dir}/quarantine", epoch_id)
-        finally:
-            batch.unpersist()
+        cols = clean_line_columns() + [F.col("date_text")]
+        fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", cols)
+        bad = fresh.where(F.col("date_text").isNotNull() & F.col("date").isNull())
+        write_epoch(bad.drop("ingest_day", "ingest_month"), f"{output_dir}/quarantine", epoch_id)
 
     return handle
 
@@ -175,88 +172,40 @@ def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{output_dir}/lines").select(*INGEST_COLUMNS)
 
 
-def _merge_sum(old: Column, new: Column) -> Column:
-    """NULL-aware addition: NULL only when both sides are NULL."""
-    return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(old + new)
-
-
-def merge_daily(daily_root: str, fresh: DataFrame, epoch_id: int) -> DataFrame:
-    """Merge the bills of this epoch's new lines into the daily table; returns the rows this epoch touched.
-
-    The table is partitioned by sale month; only the months of the new bills
-    are read and rewritten.  Each row keeps ``last_epoch`` and the values it
-    had before that epoch (``prev_*``).
-    """
-    spark = fresh.sparkSession
-    bills = fresh.where(F.col("date").isNotNull())
-    delta = bills.groupBy("store_id", "date").agg(
-        F.sum("amount").alias("d_revenue"),
-        F.count(F.lit(1)).alias("d_bills"),
-        F.count("amount").alias("d_amount_rows"),
-    )
-    delta = delta.withColumn("month", month_start("date"))
-    months = [r[0] for r in delta.select("month").distinct().collect()]
-    if not months:
-        return None
-    cols = ["revenue", "bills", "amount_rows"]
-    if path_exists(spark, daily_root):
-        existing = spark.read.parquet(daily_root).where(F.col("month").isin(months))
-    else:
-        schema = (
-            f"store_id bigint, date date, revenue {SUM_TYPE}, bills bigint, amount_rows bigint, "
-            f"prev_revenue {SUM_TYPE}, prev_bills bigint, prev_amount_rows bigint, last_epoch bigint, month date"
-        )
-        existing = spark.createDataFrame([], schema)
-    joined = existing.join(delta, ["store_id", "date", "month"], "full_outer")
-    applied = F.coalesce(F.col(LAST_EPOCH), F.lit(-1)) >= epoch_id
-    touched = F.col("d_bills").isNotNull()
-    update = touched & ~applied
-    out = {}
-    for c in cols:
-        old = F.col(c)
-        new = _merge_sum(old, F.col(f"d_{c}")) if c == "revenue" else F.coalesce(old, F.lit(0)) + F.col(f"d_{c}")
-        kind = SUM_TYPE if c == "revenue" else "bigint"
-        out[c] = F.when(update, new).otherwise(old).cast(kind)
-        out[f"prev_{c}"] = F.when(update, old).otherwise(F.col(f"prev_{c}")).cast(kind)
-    out[LAST_EPOCH] = F.when(update, F.lit(epoch_id).cast("bigint")).otherwise(F.col(LAST_EPOCH))
-    merged = joined.select(
-        "store_id", "date", *[out[c].alias(c) for c in cols], *[out[f"prev_{c}"].alias(f"prev_{c}") for c in cols],
-        out[LAST_EPOCH].alias(LAST_EPOCH), "month", touched.alias("_touched"),
-    )
-    # The merge reads the partitions it replaces: materialise it first.
-    merged = materialize(merged, "daily_merge")
-    merged.drop("_touched").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "month"
-    ).parquet(daily_root)
-    return merged.where(F.col("_touched")).drop("_touched")
-
-
-def daily_handler(output_dir: str, after: Callable[[DataFrame, int], None] | None = None):
-    """Micro-batch step of the daily table: new lines, then the guarded daily merge."""
+def daily_handler(output_dir: str, study: Study = DEFAULT_STUDY, after: Callable[[DataFrame, int], None] | None = None):
+    """Micro-batch step of the daily table: new lines, then what their bills add to each shop's days."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = batch.persist()
-        try:
-            cols = [
-                F.col("store_id"),
-                parse_day_first("date_text").alias("date"),
-                canonical_amount("tot_amt").alias("amount"),
-            ]
-            fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", cols)
-            touched = merge_daily(f"{output_dir}/daily", fresh, epoch_id)
-            if touched is not None and after is not None:
-                after(touched, epoch_id)
-        finally:
-            batch.unpersist()
+        cols = [
+            F.col("store_id"),
+            parse_day_first("date_text").alias("date"),
+            canonical_amount("tot_amt", study.amount_limit).alias("amount"),
+        ]
+        fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", cols)
+        added = fresh.where(F.col("date").isNotNull()).groupBy("store_id", "date").agg(
+            F.sum("amount").cast(SUM_TYPE).alias("revenue"),
+            F.count(F.lit(1)).alias("bills"),
+            F.count("amount").alias("amount_rows"),
+        )
+        write_epoch(added, f"{output_dir}/daily", epoch_id)
+        if after is not None:
+            after(batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(f"{output_dir}/daily"), epoch_id)
 
     return handle
 
 
+def daily_totals(added: DataFrame) -> DataFrame:
+    """Each shop's days, summed over the micro-batches that added to them."""
+    return added.groupBy("store_id", "date").agg(
+        F.sum("revenue").cast(SUM_TYPE).alias("revenue"), F.sum("bills").alias("bills"), F.sum("amount_rows").alias("amount_rows")
+    )
+
+
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """The per-shop daily sales table kept current by the stream."""
-    daily = spark.read.parquet(f"{output_dir}/daily")
+    daily = daily_totals(spark.read.schema(DAILY_SCHEMA).parquet(f"{output_dir}/daily"))
     return daily.select(
         "store_id",
         "date",
@@ -266,79 +215,33 @@ def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def monitor_handler(output_dir: str, buckets: int = 32) -> Callable[[DataFrame, int], None]:
-    """Micro-batch step of the per-file monitor: count this epoch's rows and new lines, merge per batch_id."""
-    recognised = ["CASH", "CARD", "SPLIT"]
+def monitor_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step of the per-file monitor: count this epoch's rows and new lines of each file."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         if batch.isEmpty():
             return
-        batch = batch.persist()
-        try:
-            fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", [])
-            new_per_file = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("d_distinct"))
-            first = F.struct("ingested_at", "line_no", "store_id")
-            delta = (
-                batch.groupBy("batch_id")
-                .agg(
-                    F.count(F.lit(1)).alias("d_lines"),
-                    F.count_if(F.coalesce(~is_day_first_date("date_text"), F.lit(True))).alias("d_bad_dates"),
-                    F.count_if(F.col("tot_amt").isNull()).alias("d_null_totals"),
-                    F.count_if(F.col("sales_type").isNotNull() & ~F.col("sales_type").isin(recognised)).alias(
-                        "d_other_types"
-                    ),
-                    F.min(first).alias("d_first"),
-                    F.max("ingested_at").alias("d_last"),
-                )
-                .join(new_per_file, "batch_id", "left")
-                .withColumn("bucket", F.pmod(F.xxhash64("batch_id"), F.lit(buckets)))
-            )
-            root = f"{output_dir}/monitor"
-            touched_buckets = [r[0] for r in delta.select("bucket").distinct().collect()]
-            if path_exists(spark, root):
-                existing = spark.read.parquet(root).where(F.col("bucket").isin(touched_buckets))
-            else:
-                existing = spark.createDataFrame(
-                    [],
-                    "batch_id bigint, lines bigint, distinct_lines bigint, bad_dates bigint, null_totals bigint, "
-                    "other_types bigint, first struct<ingested_at:timestamp,line_no:int,store_id:bigint>, "
-                    "last_ingested_at timestamp, last_epoch bigint, bucket bigint",
-                )
-            joined = existing.join(delta, ["batch_id", "bucket"], "full_outer")
-            update = F.col("d_lines").isNotNull() & (F.coalesce(F.col(LAST_EPOCH), F.lit(-1)) < epoch_id)
-
-            def add(old: str, d: str) -> Column:
-                return F.when(update, F.coalesce(F.col(old), F.lit(0)) + F.coalesce(F.col(d), F.lit(0))).otherwise(
-                    F.col(old)
-                )
-
-            merged = joined.select(
-                "batch_id",
-                add("lines", "d_lines").alias("lines"),
-                add("distinct_lines", "d_distinct").alias("distinct_lines"),
-                add("bad_dates", "d_bad_dates").alias("bad_dates"),
-                add("null_totals", "d_null_totals").alias("null_totals"),
-                add("other_types", "d_other_types").alias("other_types"),
-                F.when(update, F.least("first", "d_first")).otherwise(F.col("first")).alias("first"),
-                F.when(update, F.greatest("last_ingested_at", "d_last")).otherwise(F.col("last_ingested_at")).alias(
-                    "last_ingested_at"
-                ),
-                F.when(update, F.lit(epoch_id).cast("bigint")).otherwise(F.col(LAST_EPOCH)).alias(LAST_EPOCH),
-                "bucket",
-            )
-            merged = materialize(merged, "monitor_merge")
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-                root
-            )
-        finally:
-            batch.unpersist()
+        fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", [])
+        other_type = F.col("sales_type").isNotNull() & ~F.col("sales_type").isin(*study.payment_types)
+        counts = batch.groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.coalesce(~is_day_first_date("date_text"), F.lit(True))).alias("bad_dates"),
+            F.count_if(F.col("tot_amt").isNull()).alias("null_totals"),
+            F.count_if(other_type).alias("other_types"),
+            F.min(F.struct("ingested_at", "line_no", "store_id")).alias("first"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        new_per_file = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_lines"))
+        write_epoch(counts.join(new_per_file, "batch_id", "left"), f"{output_dir}/monitor", epoch_id)
 
     return handle
 
 
 def read_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
-    m = spark.read.parquet(f"{output_dir}/monitor")
+    """Counts of each export file over all micro-batches."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "distinct_lines", "bad_dates", "null_totals", "other_types")]
+    files = spark.read.parquet(f"{output_dir}/monitor").groupBy("batch_id")
+    m = files.agg(*sums, F.min("first").alias("first"), F.max("last_ingested_at").alias("last_ingested_at"))
     return m.select(
         "batch_id",
         F.col("first.store_id").alias("store_id"),
@@ -352,73 +255,19 @@ def read_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def retention_handler(output_dir: str, study) -> Callable[[DataFrame, int], None]:
-    """Micro-batch step of the streaming retention: daily merge, then guarded per-shop period sums."""
-    from eventlift.functions import period_order
+def retention_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable[[DataFrame, int], None]:
+    """Micro-batch step of the streaming retention: daily sales, then new figures for the shops they changed."""
 
-    periods = len(study.period_names)
-
-    def update_stats(touched: DataFrame, epoch_id: int) -> None:
-        spark = touched.sparkSession
-        changed = touched.where(F.col(LAST_EPOCH) == epoch_id).select(
-            "store_id",
-            period_order("date", study).alias("p"),
-            (F.coalesce(F.col("revenue"), F.lit(0)) - F.coalesce(F.col("prev_revenue"), F.lit(0))).alias("ds"),
-            (
-                (F.col("amount_rows") > 0).cast("int")
-                - (F.coalesce(F.col("prev_amount_rows"), F.lit(0)) > 0).cast("int")
-            ).alias("dn"),
-        )
-        aggs = []
-        for k in range(1, periods + 1):
-            aggs += [
-                F.sum(F.when(F.col("p") == k, F.col("ds")).otherwise(F.lit(0))).alias(f"ds{k}"),
-                F.sum(F.when(F.col("p") == k, F.col("dn")).otherwise(F.lit(0))).alias(f"dn{k}"),
-            ]
-        delta = changed.groupBy("store_id").agg(*aggs)
-        root = f"{output_dir}/stats"
-        if path_exists(spark, root):
-            existing = spark.read.parquet(root)
-        else:
-            fields = ", ".join(f"s{k} {SUM_TYPE}, n{k} bigint" for k in range(1, periods + 1))
-            existing = spark.createDataFrame([], f"store_id bigint, {fields}, last_epoch bigint")
-        joined = existing.join(delta, "store_id", "full_outer")
-        update = F.col("ds1").isNotNull() & (F.coalesce(F.col(LAST_EPOCH), F.lit(-1)) < epoch_id)
-        cols = []
-        for k in range(1, periods + 1):
-            for base, d in ((f"s{k}", f"ds{k}"), (f"n{k}", f"dn{k}")):
-                kind = SUM_TYPE if base.startswith("s") else "bigint"
-                merged_value = F.when(update, F.coalesce(F.col(base), F.lit(0)) + F.col(d)).otherwise(F.col(base))
-                cols.append(merged_value.cast(kind).alias(base))
-        stats = joined.select(
-            "store_id",
-            *cols,
-            F.when(update, F.lit(epoch_id).cast("bigint")).otherwise(F.col(LAST_EPOCH)).alias(LAST_EPOCH),
-        )
-        stats = materialize(stats, "retention_stats_merge")
-        stats.write.mode("overwrite").parquet(root)
-        retention_table(stats).write.mode("overwrite").parquet(f"{output_dir}/retention")
+    def update(added: DataFrame, epoch_id: int) -> None:
+        changed = added.where(F.col(EPOCH) == epoch_id).select("store_id").distinct()
+        days = added.where(F.col(EPOCH) <= epoch_id).join(changed, "store_id", "left_semi")
+        write_epoch(retention_by_shop(with_period(daily_totals(days), study)), f"{output_dir}/retention", epoch_id)
 
-    return daily_handler(output_dir, after=update_stats)
+    return daily_handler(output_dir, study, after=update)
 
 
-def retention_table(stats: DataFrame) -> DataFrame:
-    """Per-shop retention figures from the period sums, rounded as the batch report rounds them."""
-    from eventlift.functions import mean_decimal, round_money, to_double
-    from eventlift.operators.analysis import retention_figures
-
-    m = [mean_decimal(F.col(f"s{k}"), F.col(f"n{k}")) for k in (1, 2, 3)]
-    fig = retention_figures(*m)
-
-    def out(c: Column, name: str) -> Column:
-        return to_double(round_money(c)).alias(name)
-
-    return stats.select(
-        "store_id",
-        out(m[0], "pre_closure_avg_daily_sales"),
-        out(m[1], "post_closure_avg_daily_sales"),
-        out(m[2], "post_opening_avg_daily_sales"),
-        out(fig["captured"], "uplift_captured_post_closure_avg"),
-        out(fig["lost"], "uplift_lost_post_opening_avg"),
-        out(fig["retention"], "retention_percent_post_opening_avg"),
-    )
+def read_retention(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each shop's newest retention figures."""
+    rows = spark.read.parquet(f"{output_dir}/retention")
+    figures = [c for c in rows.columns if c != EPOCH]
+    return rows.groupBy("store_id").agg(F.max_by(F.struct(*figures), EPOCH).alias("newest")).select("newest.*")

@@ -78,10 +78,10 @@ def test_replayed_micro_batch_changes_nothing(spark, small_dir):
     handler = es.retention_handler(out, __import__("eventlift").DEFAULT_STUDY)
     handler(batch, 0)
     first_daily = sorted(es.read_daily_sales(spark, out).collect())
-    first_ret = sorted(spark.read.parquet(f"{out}/retention").collect())
+    first_ret = sorted(es.read_retention(spark, out).collect())
     handler(batch, 0)
     assert sorted(es.read_daily_sales(spark, out).collect()) == first_daily
-    assert sorted(spark.read.parquet(f"{out}/retention").collect()) == first_ret
+    assert sorted(es.read_retention(spark, out).collect()) == first_ret
     monitor = es.monitor_handler(out)
     monitor(batch, 0)
     once = sorted(es.read_monitor(spark, out).collect())
