@@ -22,18 +22,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         kept = pairs.where("v > u") if from_larger else pairs
         hung = kept.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         own = least.select("u", F.col("m").alias("v"))
-        return (hung if from_larger else hung.unionByName(own)).where("u > v").distinct()
+        return (hung if from_larger else hung.unionByName(own)).where("u > v")
 
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    edges, before = saved(edges), None
+    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        # Larger neighbours move to the least neighbour; a node's link to that one itself stays.
-        large = under_least(both, True)
-        edges = saved(under_least(large, False))
-        state = edges.agg(F.count("*"), F.sum("v"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if state == before:
+        # In a star, every node hangs under one other, and that one under none.
+        hangs = edges.unionByName(edges.select(F.col("v").alias("u"), "v"))
+        if hangs.groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most")).where("least < most").isEmpty():
             break
-        before = state
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        edges = saved(under_least(under_least(both, True), False).distinct())
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
