@@ -3,8 +3,7 @@
 Two zstandard dictionaries are built, one from good and one from bad labelled texts.  A text
 resembles the class whose dictionary compresses it better; the difference of the two compressed
 sizes, relative to the text's own size, is calibrated to a probability.  How far the text
-compresses at all is a second measure: text that repeats itself shrinks to almost nothing with
-either dictionary.
+compresses without a dictionary is a second measure: text that repeats itself shrinks to almost nothing.
 """
 
 from __future__ import annotations
@@ -35,12 +34,13 @@ class CompressedSizes:
             zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d), write_checksum=False, write_content_size=False, write_dict_id=False)
             for d in (good, bad)
         ]
+        self.compressors.append(zstandard.ZstdCompressor(level=LEVEL, write_checksum=False, write_content_size=False))
 
     def measures(self, text: str) -> tuple[float, float, float]:
         data = text.encode()
-        good, bad = (len(c.compress(data)) for c in self.compressors)
+        good, bad, plain = (len(c.compress(data)) for c in self.compressors)
         size = len(data) + 16  # keeps the ratios of very short texts near those of longer ones
-        own = min(good, bad) / size
+        own = plain / size  # a dictionary would shrink the very texts that it was built from
         return (bad - good) / size, own, own * own
 
 
