@@ -16,21 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     the graph's size, and a node with many neighbours is never gathered in one task.
     """
 
-    def under_least(pairs: DataFrame, from_larger: bool) -> DataFrame:
-        """Re-hang the neighbours ``v`` of every ``u`` under the least of them all."""
-        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        kept = pairs.where("v > u") if from_larger else pairs
-        hung = kept.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        own = least.select("u", F.col("m").alias("v"))
-        return (hung if from_larger else hung.unionByName(own)).where("u > v")
-
     edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     while True:
-        # In a star, every node hangs under one other, and that one under none.
-        hangs = edges.unionByName(edges.select(F.col("v").alias("u"), "v"))
-        if hangs.groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most")).where("least < most").isEmpty():
+        near = edges.select(F.inline(F.expr("array(struct(u, v AS other), struct(v AS u, u AS other))")))
+        least = near.groupBy("u").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+        # In a star, a node that hangs under another one has no further neighbours.
+        if least.where("least < u AND least < most").isEmpty():
             break
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = saved(under_least(under_least(both, True), False).distinct())
+        hubs = least.select(F.col("u").alias("v"), F.least("u", "least").alias("hub"))
+        hung = edges.join(hubs, "v").select("u", F.col("hub").alias("v"))
+        lowest = hung.groupBy("u").agg(F.min("v").alias("hub"))
+        hung = hung.join(lowest, "u").select(F.inline(F.expr("array(struct(u, hub AS v), struct(v AS u, hub AS v))")))
+        edges = saved(hung.where("u > v").distinct())
     stars = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())

@@ -139,7 +139,7 @@ def confirmed_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 
 def similar_sets(docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links between the documents that stand for different shingle sets (``node``, ``set_key``, ``bands``)."""
+    """Links that join all similar documents among those that stand for different shingle sets (``node``, ``set_key``, ``bands``)."""
     keys = classes.select("node", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     candidates = keys.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b"))
@@ -167,7 +167,8 @@ def similar_sets(docs: DataFrame, classes: DataFrame, shingle_words: int, percen
     links = saved(confirmed_links(first.select("family", "part", "node", F.col("node").alias("linked")), sets, percent))
 
     # Then what is still outside a split family's largest group, in blocks of its own, with every block.
-    groups = families.where("blocks > 1").join(connected_components(links), "node", "left").withColumn("linked", F.coalesce("component", "node"))
+    stars = connected_components(links)
+    groups = families.where("blocks > 1").join(stars, "node", "left").withColumn("linked", F.coalesce("component", "node"))
     counts = groups.groupBy("family", "linked").count()
     largest = counts.groupBy("family").agg(F.max_by("linked", F.struct("count", "linked")).alias("largest"))
     groups = saved(groups.join(largest, "family"))
@@ -178,7 +179,7 @@ def similar_sets(docs: DataFrame, classes: DataFrame, shingle_words: int, percen
     own = groups.where("linked <> largest").withColumn("rest", F.pmod(F.xxhash64("node"), "rest_blocks")).withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)")))
     part = (F.col("rest") * F.col("blocks") + F.col("block")).alias("part")
     pairs = every.unionByName(own).select("family", part, "node", "linked").distinct()
-    return links.unionByName(confirmed_links(pairs, sets, percent))
+    return stars.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(confirmed_links(pairs, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
