@@ -33,10 +33,20 @@ TEXTS_PER_CLASS = 4000
 FOLDS = 5
 #: First rounds of training, in which every passage of a text learns its label.
 WARM_ROUNDS = 8
+#: Numbers that are summed up at once, to keep temporary arrays small.
+SLICE = 1 << 20
 
 _U64 = np.uint64
 
 
+def summed(groups: np.ndarray, values: np.ndarray, at: np.ndarray, n_groups: int) -> np.ndarray:
+    """Sum of ``values[at]`` for each group."""
+    out = np.zeros(n_groups)
+    for k in range(0, len(at), SLICE):
+        out += np.bincount(groups[k : k + SLICE], values[at[k : k + SLICE]], n_groups)
+    return out
+
+
 @dataclass
 class Grams:
     """The n-grams of distinct words: their buckets, and the word that each belongs to."""
@@ -55,14 +65,14 @@ def grams_of(words: pa.Array) -> Grams:
     padded[: len(data)] = data
     eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
     sizes = np.diff(at)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    left = np.repeat(at[1:], sizes) - np.arange(len(data))
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    left = np.minimum(np.repeat(at[1:], sizes) - np.arange(len(data)), max(GRAMS)).astype(np.int8)
     found, owners = [], []
     for n in GRAMS:
         whole = np.flatnonzero(left >= n)
         gram = eights[whole] & _U64((1 << 8 * n) - 1)
         found.append((mix(gram + _U64(n)) >> _U64(46)).astype(np.int32))
-        owners.append(owner[whole].astype(np.int32))
+        owners.append(owner[whole])
     owners_all = np.concatenate(owners)
     return Grams(np.concatenate(found), owners_all, np.maximum(np.bincount(owners_all, minlength=len(sizes)), 1))
 
@@ -82,13 +92,21 @@ class Passages:
         sums = np.concatenate([[0.0], np.cumsum(word_values[self.tokens])])
         return (sums[self.starts + self.sizes] - sums[self.starts]) / self.sizes
 
+    def word_shares(self, chosen: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Spread each chosen passage's share over its tokens, and sum them up by word."""
+        starts, sizes, n = self.starts[chosen], self.sizes[chosen], len(self.tokens) + 1
+        steps = np.bincount(starts, shares / sizes, n) - np.bincount(starts + sizes, shares / sizes, n)
+        return np.bincount(self.tokens, np.cumsum(steps)[:-1], len(self.grams.counts))
+
 
 def passages_of(texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> Passages:
     """Cut whole texts into passages of equal length, at most ``passage_words`` each, half overlapping."""
     words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-    flat = pc.filter(words.flatten(), pc.not_equal(words.flatten(), "")).dictionary_encode()
-    parents = pc.list_parent_indices(words).to_numpy()[pc.not_equal(words.flatten(), "").to_numpy(zero_copy_only=False)]
-    counts = np.bincount(parents, minlength=len(texts))
+    flat = words.flatten()
+    real = pc.not_equal(flat, "")
+    before = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    counts = np.diff(before[words.offsets.to_numpy() - words.offsets[0].as_py()])
+    flat = flat.filter(real).dictionary_encode()
     first = np.cumsum(counts) - counts
     step = max(1, passage_words // 2)
     n = np.where(counts > passage_words, -(-(counts - passage_words) // step) + 1, np.minimum(counts, 1))
@@ -96,7 +114,7 @@ def passages_of(texts: pa.Array, passage_words: int = PASSAGE_WORDS) -> Passages
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     start = np.minimum(place * step, np.maximum(counts[text] - passage_words, 0))
     size = np.minimum(counts[text], passage_words)
-    return Passages(grams_of(flat.dictionary), flat.indices.to_numpy().astype(np.int64), first[text] + start, size, text, len(texts))
+    return Passages(grams_of(flat.dictionary), flat.indices.to_numpy(), first[text] + start, size, text, len(texts))
 
 
 @dataclass
@@ -108,7 +126,7 @@ class ToxicityModel:
 
     def logits(self, p: Passages) -> tuple[np.ndarray, np.ndarray]:
         """Each text's logit, that of its most toxic passage, and that passage (-1 for texts without words)."""
-        word = np.bincount(p.grams.words, self.values[p.grams.buckets], len(p.grams.counts)) / p.grams.counts
+        word = summed(p.grams.words, self.values, p.grams.buckets, len(p.grams.counts)) / p.grams.counts
         passage = p.means(word) if len(p.tokens) else np.zeros(0)
         out, best = np.zeros(p.n_texts), np.full(p.n_texts, -1)
         order = np.lexsort((passage, p.texts))
@@ -128,7 +146,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0
         return ToxicityModel(np.zeros(BUCKETS), 0.0 if not labels else 4.0 * (2 * labels[0] - 1))
     p = passages_of(pa.array(texts, pa.large_string()))
     rng = np.random.default_rng(7)
-    params = [rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.5, (DIMENSIONS, 2)), np.zeros(2)]
+    params = [rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32), rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2)]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in params]
     weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     n_passages = np.bincount(p.texts, minlength=len(texts))
@@ -144,11 +162,8 @@ def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0
             chosen, share = np.arange(len(p.texts)), (error / np.maximum(n_passages, 1))[p.texts]
         else:
             chosen, share = best[best >= 0], error[best >= 0]
-        sizes, starts = p.sizes[chosen], p.starts[chosen]
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        word = np.bincount(p.tokens[at], np.repeat(share / sizes, sizes), len(p.grams.counts)) / p.grams.counts
-        used = np.flatnonzero(word[p.grams.words])
-        gram = np.bincount(p.grams.buckets[used], word[p.grams.words[used]], BUCKETS)
+        word = p.word_shares(chosen, share) / p.grams.counts
+        gram = summed(p.grams.buckets, word, p.grams.words, BUCKETS).astype(np.float32)
         down = vectors.T @ gram
         slopes = [np.outer(gram, direction) + decay * vectors, np.stack([-down, down], 1), np.array([-error.sum(), error.sum()])]
         for x, slope, (mean, square) in zip(params, slopes, moments):
