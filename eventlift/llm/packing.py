@@ -102,27 +102,26 @@ def fill_windows(pieces: list[Piece], max_tokens: int) -> Iterator[tuple[int, li
     tiers: dict[int, list[Piece]] = {}
     for piece in sorted(pieces):
         tiers.setdefault(1 << (piece[0] - 1).bit_length(), []).append(piece)
-    for context in sorted(tiers, reverse=True):
-        own = tiers[context]
-        while own:
-            window, gap = [own.pop()], context
-            gap -= window[0][0]
-            while gap:
-                size = 1 << (gap - 1).bit_length()
-                fit = next((tiers[t] for t in sorted(tiers, reverse=True) if t <= size and tiers[t] and tiers[t][0][0] <= gap), None)
-                if fit:
-                    window.append(fit.pop(bisect_right(fit, gap, key=lambda p: p[0]) - 1))
-                    gap -= window[-1][0]
-                    continue
-                longer = next((tiers[t] for t in sorted(tiers) if t <= context and tiers[t]), None)
-                if longer is None:
-                    break
-                length, doc, start = longer.pop(0)
-                window.append((gap, doc, start))
-                rest = (length - gap, doc, start + gap)
-                insort(tiers.setdefault(1 << (rest[0] - 1).bit_length(), []), rest)
-                gap = 0
-            yield from [(context, window)] if not gap else split_window(window)
+    # The rest of a cut piece may open a tier that was not there before, so the largest is looked up for each window.
+    while context := max((t for t, own in tiers.items() if own), default=0):
+        window, gap = [tiers[context].pop()], context
+        gap -= window[0][0]
+        while gap:
+            size = 1 << (gap - 1).bit_length()
+            fit = next((tiers[t] for t in sorted(tiers, reverse=True) if t <= size and tiers[t] and tiers[t][0][0] <= gap), None)
+            if fit:
+                window.append(fit.pop(bisect_right(fit, gap, key=lambda p: p[0]) - 1))
+                gap -= window[-1][0]
+                continue
+            longer = next((tiers[t] for t in sorted(tiers) if tiers[t]), None)
+            if longer is None:
+                break
+            length, doc, start = longer.pop(0)
+            window.append((gap, doc, start))
+            rest = (length - gap, doc, start + gap)
+            insort(tiers.setdefault(1 << (rest[0] - 1).bit_length(), []), rest)
+            gap = 0
+        yield from [(context, window)] if not gap else split_window(window)
 
 
 def split_window(window: list[Piece]) -> Iterator[tuple[int, list[Piece]]]:

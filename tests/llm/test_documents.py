@@ -35,6 +35,15 @@ def test_packing_places_every_token_once(spark):
     assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
+@pytest.mark.parametrize("lengths", [[3000, 3000], [5] * 3, [1025] * 50, [700] * 9 + [4096], [1], [9000, 17]])
+def test_groups_of_equal_lengths_are_packed_whole(lengths):
+    packed = packing.pack(np.array(lengths))
+    covered = sorted((d, t) for d, s, n in zip(packed["doc"], packed["start"], packed["length"]) for t in range(s, s + n))
+    assert covered == [(d, t) for d, n in enumerate(lengths) for t in range(n)]
+    filled = np.bincount(packed["sequence"], packed["length"])
+    assert (filled[packed["sequence"]] == packed["context"]).all()
+
+
 PERSONAL = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
