@@ -22,6 +22,8 @@ DISCLOSURE = 0.9
 LEAST_CONTEXTS = 3
 #: Characters before and after a value whose words are examined.
 CONTEXT_CHARS = 80
+#: Rows of a table of short keys that is sent to every task; a larger one is joined by its key.
+SENT_ROWS = 1_000_000
 
 #: Kinds in the order in which spans that begin together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -113,14 +115,27 @@ def words_beside(spans: DataFrame) -> DataFrame:
     return words.where("w.whole").select("doc_id", "text_key", "value", "context", "w.term", "w.start", (F.col("w.start") + F.length("w.term")).alias("stop"))
 
 
-def disclosing_words(docs: DataFrame, beside: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
-    """Pairs ``value``, ``term`` where the word gives at least the share ``disclosure`` of the value's information."""
+def sent(table: DataFrame) -> DataFrame:
+    """``table``, marked to be sent to every task unless it is too large for that."""
+    return F.broadcast(table) if table.count() <= SENT_ROWS else table
+
+
+def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
+    """Pairs ``value``, ``term`` where the word gives at least the share ``disclosure`` of the value's information.
+
+    ``keys`` holds the ``text_key`` of every row of ``docs``.  Copies of a text count as one text throughout.
+    """
     together = beside.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_both"))
     together = together.where(F.col("contexts") >= least_contexts)
     values = beside.groupBy("value").agg(F.countDistinct("text_key").alias("n_value"))
-    texts = docs.select(F.lower("text").alias("text")).where("text IS NOT NULL")
-    terms = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{M}'-]+"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n_all"))
+    distinct = keys.groupBy("text_key").agg(F.count("*").alias("copies"))
+    repeated = saved(distinct.where("copies > 1"))
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("text"))
+    words = texts.select("text_key", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{M}'-]+"))).alias("term"))
+    # Each of n copies adds one nth, so that no text has to move to meet its copies.
+    part = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    terms = words.join(sent(repeated), "text_key", "left").groupBy("term").agg(F.round(F.sum(part)).alias("n_term"))
+    total = distinct.agg(F.count("*").alias("n_all"))
     known = together.join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))  # a single row
     given = F.log(F.col("n_both") * F.col("n_all") / (F.col("n_term") * F.col("n_value")))
     return known.where(given >= disclosure * F.log(F.col("n_all") / F.col("n_value"))).where("n_value < n_all").select("value", "term")
@@ -146,7 +161,7 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_context
     )
     base = saved(base.select("doc_id", F.xxhash64("text").alias("text_key"), "base", contexts.alias("contexts")))
     beside = words_beside(base.where(F.size("base") > 0))
-    telling = beside.join(disclosing_words(docs, beside, disclosure, least_contexts), ["value", "term"])
+    telling = beside.join(disclosing_words(docs, base.select("text_key"), beside, disclosure, least_contexts), ["value", "term"])
     span = F.struct("start", F.lit(KINDS.index("term")).alias("place"), "stop", F.col("term").alias("value"))
     added = telling.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set(span).alias("added"))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))

@@ -88,6 +88,17 @@ def test_names_that_reveal_an_address_are_replaced(spark):
     assert clean[10] == rows[3][1]
 
 
+@pytest.mark.parametrize("sent_rows", [0, 1000])
+def test_copies_of_a_text_do_not_hide_a_revealing_name(spark, monkeypatch, sent_rows):
+    """A made-up person, whose three texts have five copies each."""
+    monkeypatch.setattr(personal_data, "SENT_ROWS", sent_rows)
+    rows = [(5 * k + c, f"{w} please ask Quillon at quillon@x.example about {w}") for k, w in enumerate("roses lamps chairs".split()) for c in range(5)]
+    rows += [(100 + k, f"please ask about the {k} roses at home") for k in range(30)]
+    found = {r.doc_id: {s.value for s in r.found} for r in personal_data.personal_data(documents(spark, rows)).collect()}
+    assert all(found[k] == {"quillon", "quillon@x.example"} for k in range(15))
+    assert not any(found[k] for k in range(100, 130))
+
+
 def test_fingerprints_estimate_similarity(spark):
     rows = [(k, t) for k, (_, t) in enumerate(odd_rows())] + [(100 + k, " ".join(prose(1, 100 + 10 * k))) for k in range(20)]
     got = {r.doc_id: r for r in fingerprints.fingerprint_report(documents(spark, rows), runs=3).collect()}
