@@ -4,7 +4,7 @@ Addresses, card and phone numbers are found by their form.  A word that hardly o
 them reveals it just as well: a name beside its e-mail address, say.  How much a word reveals is
 measured over the whole corpus, as the information that it gives about the protected value (their
 pointwise mutual information), relative to all the information in that value.  Words above
-``DISCLOSURE`` are replaced too.
+``DISCLOSURE`` are replaced too, wherever they stand: beside the value, further on, or in other texts.
 
 All steps are DataFrame expressions.
 """
@@ -24,6 +24,8 @@ LEAST_CONTEXTS = 3
 CONTEXT_CHARS = 80
 #: Rows of a table of short keys that is sent to every task; a larger one is joined by its key.
 SENT_ROWS = 1_000_000
+#: Matches that are listed in one go; every further match copies that list.
+RUN_MATCHES = 200
 
 #: Kinds in the order in which spans that begin together are listed.
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -54,7 +56,15 @@ def matches(text: Column, pattern: str) -> Column:
         found = F.struct(start.alias("start"), stop.alias("stop"), piece["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
+    def listed_runs(pieces: Column) -> Column:
+        def add_run(runs: Column, first: Column) -> Column:
+            at = F.coalesce(F.try_element_at(runs, F.lit(-1))["at"], F.lit(0))
+            return F.concat(runs, F.array(F.aggregate(F.slice(pieces, first + 1, F.lit(RUN_MATCHES)), F.struct(at.alias("at"), none.alias("found")), add)))
+
+        no_runs = F.array().cast("array<struct<at:int,found:array<struct<start:int,stop:int,value:string>>>>")
+        return F.aggregate(F.sequence(F.lit(0), F.size(pieces), F.lit(RUN_MATCHES)), no_runs, add_run, lambda runs: F.flatten(runs["found"]))
+
+    return F.transform(F.array(pieces), listed_runs)[0]  # within transform, the pieces are computed once
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -87,32 +97,29 @@ def listed(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; a span inside another adds nothing."""
+    """``text`` with every span replaced by its kind in brackets; spans that overlap are replaced as one, by the first one's kind."""
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
 
     def add(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         new = F.struct(span["stop"].alias("at"), F.concat(state["out"], before, names[span["place"]]).alias("out"))
-        return F.when(span["start"] >= state["at"], new).otherwise(state)
+        return F.when(span["start"] >= state["at"], new).otherwise(F.struct(F.greatest(state["at"], span["stop"]).alias("at"), state["out"].alias("out")))
 
     done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
     return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
 
 
 def words_beside(spans: DataFrame) -> DataFrame:
-    """Words near each protected value: who holds them (``doc_id``, ``text_key``), ``value``, ``term``, where, and the context."""
-    one = spans.select("doc_id", "text_key", F.explode("contexts").alias("c"))
+    """Words near each protected value: the text that holds them (``text_key``), ``value``, ``term``, and the context."""
+    one = spans.select("text_key", F.explode("contexts").alias("c"))
     beside = F.concat(
-        F.transform(matches(F.col("c.before"), _WORD), lambda m: F.struct((m["start"] + F.col("c.first")).alias("start"), F.lower(m["value"]).alias("term"), (m["start"] > 0).alias("whole"))),
-        F.transform(
-            matches(F.col("c.after"), _WORD),
-            lambda m: F.struct((m["start"] + F.col("c.stop")).alias("start"), F.lower(m["value"]).alias("term"), (m["stop"] < CONTEXT_CHARS).alias("whole")),
-        ),
+        F.transform(matches(F.col("c.before"), _WORD), lambda m: F.struct(F.lower(m["value"]).alias("term"), (m["start"] > 0).alias("whole"))),
+        F.transform(matches(F.col("c.after"), _WORD), lambda m: F.struct(F.lower(m["value"]).alias("term"), (m["stop"] < CONTEXT_CHARS).alias("whole"))),
     )
     context = F.xxhash64("c.before", "c.after").alias("context")
-    words = one.select("doc_id", "text_key", F.lower("c.value").alias("value"), context, F.explode(beside).alias("w"))
+    words = one.select("text_key", F.lower("c.value").alias("value"), context, F.explode(beside).alias("w"))
     # A word at the very edge of a context may be cut.
-    return words.where("w.whole").select("doc_id", "text_key", "value", "context", "w.term", "w.start", (F.col("w.start") + F.length("w.term")).alias("stop"))
+    return words.where("w.whole").select("text_key", "value", "context", "w.term")
 
 
 def sent(table: DataFrame) -> DataFrame:
@@ -131,7 +138,7 @@ def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclo
     distinct = keys.groupBy("text_key").agg(F.count("*").alias("copies"))
     repeated = saved(distinct.where("copies > 1"))
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("text"))
-    words = texts.select("text_key", F.explode(F.array_distinct(F.split("text", r"[^\p{L}\p{M}'-]+"))).alias("term"))
+    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("term"))
     # Each of n copies adds one nth, so that no text has to move to meet its copies.
     part = F.lit(1.0) / F.coalesce("copies", F.lit(1))
     terms = words.join(sent(repeated), "text_key", "left").groupBy("term").agg(F.round(F.sum(part)).alias("n_term"))
@@ -144,7 +151,7 @@ def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclo
 def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """Personal data of every row: ``doc_id``, ``text_key`` (a hash of the text), and spans.
 
-    ``base`` holds addresses and numbers, ``found`` also the words that give them away.  A NULL text is
+    ``base`` holds addresses and numbers, ``found`` also every occurrence of the words that give them away.  A NULL text is
     empty; repeated rows each get their spans; an empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -153,17 +160,22 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_context
         "base",
         lambda s: F.struct(
             s["value"].alias("value"),
-            F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)).alias("first"),
-            s["stop"].alias("stop"),
             F.substring("text", F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
             F.substring("text", s["stop"] + 1, F.lit(CONTEXT_CHARS)).alias("after"),
         ),
     )
     base = saved(base.select("doc_id", F.xxhash64("text").alias("text_key"), "base", contexts.alias("contexts")))
     beside = words_beside(base.where(F.size("base") > 0))
-    telling = beside.join(disclosing_words(docs, base.select("text_key"), beside, disclosure, least_contexts), ["value", "term"])
+    telling = saved(disclosing_words(docs, base.select("text_key"), beside, disclosure, least_contexts).select("term").distinct())
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")
+    holders = saved(texts.select("text_key", terms).join(sent(telling), "term").select("text_key").distinct())
+    if holders.count() <= SENT_ROWS:  # places are worked out only where there is something to find; with more, in all texts, so that none moves
+        texts = texts.join(F.broadcast(holders), "text_key", "left_semi")
+    words = texts.select("doc_id", "text_key", F.explode(matches(F.col("text"), _WORD)).alias("w"))
+    told = words.select("doc_id", "text_key", "w.start", "w.stop", F.lower("w.value").alias("term")).join(sent(telling), "term")
     span = F.struct("start", F.lit(KINDS.index("term")).alias("place"), "stop", F.col("term").alias("value"))
-    added = telling.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set(span).alias("added"))
+    added = told.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(F.collect_set(span).alias("added"))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
     found = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast("array<struct<start:int,place:int,stop:int,value:string>>"))))
     return base.join(added, same, "left").select("doc_id", "text_key", "base", found.alias("found"))

@@ -99,6 +99,18 @@ def test_copies_of_a_text_do_not_hide_a_revealing_name(spark, monkeypatch, sent_
     assert not any(found[k] for k in range(100, 130))
 
 
+def test_revealing_names_are_found_in_every_text(spark):
+    """A made-up person, whose name also stands far from the address and in a text without it."""
+    far = " ".join(["we sell them"] * 400)
+    rows = [(k, f"{w} please ask Quillon at quillon@x.example about {w} {far} Quillon") for k, w in enumerate("roses lamps chairs".split())]
+    rows += [(9, "Nobody but QUILLON knows")] + [(10 + k, f"please ask about the {k} roses at home, we sell them") for k in range(90)]
+    found = {r.doc_id: r.found for r in personal_data.personal_data(documents(spark, rows)).collect()}
+    for k, text in rows:
+        names = [(m.start(), m.end()) for m in re.finditer("quillon", text.lower())]
+        assert [(s.start, s.stop) for s in found[k] if s.value == "quillon"] == names
+        assert {s.value for s in found[k]} <= {"quillon", "quillon@x.example"}
+
+
 def test_fingerprints_estimate_similarity(spark):
     rows = [(k, t) for k, (_, t) in enumerate(odd_rows())] + [(100 + k, " ".join(prose(1, 100 + 10 * k))) for k in range(20)]
     got = {r.doc_id: r for r in fingerprints.fingerprint_report(documents(spark, rows), runs=3).collect()}
