@@ -11,14 +11,25 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1, the largest of several) of every labelled document."""
+    known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
+def label_counts(labels: DataFrame, label: str) -> tuple[int, int]:
+    """How many documents are labelled 0, and how many 1."""
+    counts = {r["label"]: r["count"] for r in known_labels(labels, label).groupBy("label").count().collect()}
+    return counts.get(0, 0), counts.get(1, 0)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> tuple[list[str], list[int]]:
     """At most ``per_class`` whole texts of each label, 0 and 1, on the driver.
 
     Rows are taken in the order of a hash of their id.  Rows without a text, label or id are left
     out.  A document with several labels counts with the largest one.
     """
-    known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).withColumn("place", F.xxhash64("doc_id"))
+    known = known_labels(labels, label).withColumn("place", F.xxhash64("doc_id"))
     # The ids are chosen first, so that only the chosen rows' texts move.
     chosen = [known.where(F.col("label") == k).orderBy("place", "doc_id").limit(per_class) for k in (0, 1)]
     both = F.broadcast(chosen[0].unionByName(chosen[1]))  # no more than 2 * per_class rows

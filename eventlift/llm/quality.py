@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlift.llm.labelled import fold, labelled_texts
+from eventlift.llm.labelled import fold, label_counts, labelled_texts
 
 DICTIONARY_BYTES = 112 << 10
 #: Texts of each class that training reads at most.
@@ -66,10 +66,11 @@ def dictionary(texts: list[str]) -> bytes:
         return b"".join(pieces)[-DICTIONARY_BYTES:] or b" " * 8
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 30) -> QualityModel:
+def train(texts: list[str], labels: list[int], rounds: int = 30, totals: tuple[int, int] | None = None) -> QualityModel:
     """Build the dictionaries from half of the texts and calibrate on the other half.
 
     A dictionary knows the texts that it was built from, so those can't serve for calibration.
+    ``totals`` says how many bad and good texts the given ones stand for; by default, for themselves.
     Without texts of both classes, every text gets nearly the same score: that of the class seen.
     """
     build = {k: [t for t, y in zip(texts[::2], labels[::2]) if y == k] for k in (0, 1)}
@@ -77,13 +78,17 @@ def train(texts: list[str], labels: list[int], rounds: int = 30) -> QualityModel
     sizes = CompressedSizes(good, bad)
     x = np.array([sizes.measures(t) for t in texts[1::2]]).reshape(-1, 3)
     y = np.array(labels[1::2], float)
+    weight = np.ones(len(y))
+    if totals and 0 < y.sum() < len(y):
+        share = np.array(totals) / sum(totals) * len(y) / np.bincount(y.astype(int), minlength=2)
+        weight = share[y.astype(int)]
     centre, spread = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(3), np.ones(3))
     z = np.column_stack([np.ones(len(x)), (x - centre) / spread])
     weights = np.zeros(4)
     for _ in range(rounds):  # Newton's method for logistic regression
         p = 1 / (1 + np.exp(-np.clip(z @ weights, -30, 30)))
-        bend = (z * (p * (1 - p))[:, None]).T @ z + np.diag([1e-3, 0.1, 0.1, 0.1])
-        weights -= np.linalg.solve(bend, z.T @ (p - y) + np.array([1e-3, 0.1, 0.1, 0.1]) * weights)
+        bend = (z * (weight * p * (1 - p))[:, None]).T @ z + np.diag([1e-3, 0.1, 0.1, 0.1])
+        weights -= np.linalg.solve(bend, z.T @ (weight * (p - y)) + np.array([1e-3, 0.1, 0.1, 0.1]) * weights)
     return QualityModel(good, bad, weights, centre, spread)
 
 
@@ -108,10 +113,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> QualityModel:
     """Train on at most ``texts_per_class`` labelled documents of each class.
 
-    Classes are drawn in equal numbers where both have enough texts, so a score of 0.5 means that a
-    text resembles neither class more than the other.
+    The classes count in the ratio of all labels, however many texts of each are read.  So a score of
+    0.5 means that a text is as likely good as bad, for small and large tables alike.
     """
-    return train(*labelled_texts(docs, labels, "quality", texts_per_class))
+    return train(*labelled_texts(docs, labels, "quality", texts_per_class), totals=label_counts(labels, "quality"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, held_out_fold: int = 1, folds: int = FOLDS) -> DataFrame:

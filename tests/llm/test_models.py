@@ -61,6 +61,19 @@ def test_good_documents_keep_all_columns(spark):
     assert abs(kept.count() - 150) <= 6
 
 
+def test_quality_scores_do_not_move_with_the_texts_read(spark):
+    """Made-up texts that tell little: the classes differ only in how often a text has capitals."""
+    rng, rows, labels = random.Random(4), [], []
+    for k in range(1200):
+        good = k % 6 != 0
+        text = " ".join(prose(k, 40))
+        rows.append((k, text.upper() if rng.random() < (0.3 if good else 0.7) else text))
+        labels.append((k, int(good), 0))
+    docs, known = documents(spark, rows), spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    means = [np.mean([r.score for r in quality.score_quality(docs, quality.fit_quality(docs, known, n)).collect()]) for n in (1200, 200)]
+    assert all(abs(m - 5 / 6) < 0.05 for m in means)
+
+
 def test_base_probabilities_are_exact(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_ENTRIES", 5000)
     rows = odd_rows() + [(100 + k, " ".join(prose(k % 7, 50))) for k in range(40)]
