@@ -4,11 +4,12 @@ Texts are tokenized once, in blocks of some megabytes, and each block is written
 words that it holds.  From there:
 
 * **Words** are counted exactly.  Counts go back to the blocks, each distinct word once a block.
-* **Word pairs** are counted exactly too, then kept in a Bloom filter of fixed size: a pair of count
-  ``c`` is inserted once for every doubling of the least count that is kept.  Workers read a count
-  back by probing level after level until one is missing.
-* The least count kept is the corpus size divided by ``CAPACITY``.  Together the pairs above it take
-  no more than ``CAPACITY`` insertions, so the filter that is broadcast never outgrows its size.
+* **Word pairs** are counted exactly too, then all kept in a Bloom filter: a pair of count ``c`` is
+  inserted once for every doubling, from 1 up to ``c``.  A count is read back by probing level after
+  level until one is missing.
+* The filter is made of segments, whose number grows with the corpus.  Each is built and probed by the
+  task that adds up its pairs, and only the levels found go back to the blocks.  So no machine holds
+  more than a few segments, and rare pairs are kept however large the corpus.
 
 A token's probability mixes the share of its context that the pair makes up with the token's own
 frequency.
@@ -32,7 +33,8 @@ from eventlift.llm.word_hashes import chunks, mix, word_hashes
 BLOCK_BYTES = 8 << 20
 #: Distinct words or pairs, over all blocks, that one task adds up.
 SHARD_ENTRIES = 2_000_000
-FILTER_BITS, CAPACITY, PROBES = 1 << 28, 1 << 24, 8
+#: Bits of the filter for each insertion, and bits set by one.
+ENTRY_BITS, PROBES = 16, 8
 FOLDS = 10
 ADDED = 0.1
 PAIR_WEIGHT = 0.1
@@ -136,68 +138,75 @@ def pair_hashes(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class PairFilter:
-    """A Bloom filter in segments, one for each shard of the pairs."""
+    """One segment of a log-frequency Bloom filter, over pairs that 40 bits tell apart."""
 
-    def __init__(self, segments: list[np.ndarray], least_count: int) -> None:
-        self.segments, self.least_count = len(segments), least_count
-        self.size = len(segments[0]) * 8
-        self.bits = np.concatenate(segments)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        levels = np.frexp(counts)[1]  # how often each pair is inserted: once for 1, 2, 4 and so on up to its count
+        self.size = max(64, int(levels.sum()) * ENTRY_BITS)
+        self.bits = np.zeros(self.size, bool)
+        for level in range(int(levels.max(initial=0))):
+            for probe in range(PROBES):
+                self.bits[self.places(keys[levels > level], level, probe)] = True
 
-    @staticmethod
-    def places(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-        return (mix(keys + (_U64(level * PROBES + probe + 1) << _KEY_BITS)) % _U64(size)).astype(np.int64)
+    def places(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
+        return (mix(keys + (_U64(level * PROBES + probe + 1) << _KEY_BITS)) % _U64(self.size)).astype(np.int64)
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """The quantised count of each pair: 0, or the least kept count doubled for every level found."""
-        keys, shard = hashes & _U64((1 << 40) - 1), ((hashes >> _KEY_BITS) % _U64(self.segments)).astype(np.int64)
-        out, left, level = np.zeros(len(hashes)), np.arange(len(hashes)), 0
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """How many levels hold each pair: 0 for an unknown one, else its count is at least 2 ** (levels - 1)."""
+        out, left, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(left):
             for probe in range(PROBES):
-                at = self.places(keys[left], level, probe, self.size)
-                left = left[self.bits[shard[left] * (self.size // 8) + (at >> 3)] >> (at & 7).astype(np.uint8) & 1 == 1]
-            out[left] = self.least_count * 2.0**level
+                left = left[self.bits[self.places(keys[left], level, probe)]]
             level += 1
+            out[left] = level
         return out
 
 
-def pair_filter(blocks: DataFrame, shards: int, least_count: int, filter_bits: int = FILTER_BITS) -> PairFilter:
-    """Count all word pairs of the training documents and keep those of at least ``least_count``."""
-    size = filter_bits // shards // 8 * 8
+def distinct_pairs(row: dict, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct pairs, by shard: their hashes, each shard's first one (with a closing entry), training counts, and the pair of each token."""
+    ends = np.array(row["ends"], np.int64)
+    words = np.frombuffer(row["words"], _U64)[unsqueezed(row["tokens"], np.uint32)]
+    learn = np.repeat(~np.array(row["held_out"], bool), np.diff(ends, prepend=0))
+    pairs, index = np.unique(pair_hashes(words, ends), return_inverse=True)
+    shard = (pairs >> _KEY_BITS) % _U64(shards)
+    order = np.argsort(shard, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    counts = np.bincount(index[learn], minlength=len(pairs))[order]
+    return pairs[order], np.searchsorted(shard[order], np.arange(shards + 1)), counts, place[index]
+
+
+def pair_levels(blocks: DataFrame, shards: int) -> DataFrame:
+    """Filter levels over the whole corpus of each block's distinct pairs, in a row for each ``block`` and ``shard``."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ends = np.array(row["ends"], np.int64)
-                words = np.frombuffer(row["words"], _U64)[unsqueezed(row["tokens"], np.uint32)]
-                learn = np.repeat(~np.array(row["held_out"], bool), np.diff(ends, prepend=0))
-                pairs, counts = np.unique(pair_hashes(words, ends)[learn], return_counts=True)
-                shard = (pairs >> _KEY_BITS) % _U64(shards)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                keys = pairs[order].view(np.uint8).reshape(-1, 8)[:, :5]  # the low 40 bits tell the pairs of a shard apart
+                pairs, cuts, counts, _ = distinct_pairs(row, shards)
+                keys = pairs.view(np.uint8).reshape(-1, 8)[:, :5]  # the low 40 bits tell the pairs of a shard apart
                 parts = list(zip(cuts[:-1], cuts[1:]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(shards), pa.int32()), pa.array([keys[a:b].tobytes() for a, b in parts]), pa.array([squeezed(counts[order[a:b]].astype(np.uint32)) for a, b in parts])],
-                    ["shard", "keys", "counts"],
+                    [
+                        pa.array(range(shards), pa.int32()),
+                        pa.array([row["block"]] * shards, pa.int64()),
+                        pa.array([keys[a:b].tobytes() for a, b in parts], pa.binary()),
+                        pa.array([squeezed(counts[a:b].astype(np.uint32)) for a, b in parts], pa.binary()),
+                    ],
+                    ["shard", "block", "keys", "counts"],
                 )
 
-    def keep(table: pa.Table) -> pa.Table:
-        short = np.frombuffer(b"".join(x.as_py() for x in table["keys"]), np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(short), 8), np.uint8)
-        keys[:, :5] = short
+    def look_up(table: pa.Table) -> pa.Table:
+        sizes = [len(x.as_py()) // 5 for x in table["keys"]]
+        keys = np.zeros((sum(sizes), 8), np.uint8)
+        keys[:, :5] = np.frombuffer(b"".join(x.as_py() for x in table["keys"]), np.uint8).reshape(-1, 5)
         known, index = np.unique(keys.view(_U64).ravel(), return_inverse=True)
         counts = np.bincount(index, np.concatenate([unsqueezed(x.as_py(), np.uint32) for x in table["counts"]]), len(known))
-        bits, level = np.zeros(size, bool), 0
-        while len(known := known[counts >= least_count * 2**level]):
-            counts = counts[counts >= least_count * 2**level]
-            for probe in range(PROBES):
-                bits[PairFilter.places(known, level, probe, size)] = True
-            level += 1
-        return pa.table({"shard": table["shard"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+        levels = PairFilter(known[counts > 0], counts[counts > 0]).levels(known)[index]
+        own = np.split(levels, np.cumsum(sizes)[:-1])
+        return pa.table({"block": table["block"], "shard": table["shard"], "levels": pa.array([squeezed(x) for x in own], pa.binary())})
 
-    dealt = blocks.select("ends", "held_out", "tokens", "words").mapInArrow(deal, "shard int, keys binary, counts binary")
-    found = {r.shard: np.frombuffer(r.bits, np.uint8) for r in dealt.groupBy("shard").applyInArrow(keep, "shard int, bits binary").collect()}
-    return PairFilter([found.get(k, np.zeros(size // 8, np.uint8)) for k in range(shards)], least_count)
+    dealt = blocks.select("block", "ends", "held_out", "tokens", "words").mapInArrow(deal, "shard int, block bigint, keys binary, counts binary")
+    return dealt.groupBy("shard").applyInArrow(look_up, "block bigint, shard int, levels binary")
 
 
 def text_probabilities(docs: DataFrame, held_out_fold: int = 0, folds: int = FOLDS, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -213,8 +222,7 @@ def text_probabilities(docs: DataFrame, held_out_fold: int = 0, folds: int = FOL
     size = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0)).alias("words"), F.coalesce(F.sum(F.element_at("ends", -1)), F.lit(0)).alias("tokens")).first()
     totals = saved(word_totals(blocks, 1 + size.words // SHARD_ENTRIES))
     corpus = totals.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("tokens"), F.coalesce(F.sum("n_distinct"), F.lit(0)).alias("distinct")).first()
-    pairs = pair_filter(blocks, 1 + size.tokens // SHARD_ENTRIES, max(1, -(-corpus.tokens // CAPACITY)))
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)  # FILTER_BITS, whatever the corpus
+    pair_shards = 1 + size.tokens // SHARD_ENTRIES
     n_tokens, n_distinct = corpus.tokens, corpus.distinct
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +233,8 @@ def text_probabilities(docs: DataFrame, held_out_fold: int = 0, folds: int = FOL
                 own = (totals + ADDED) / (n_tokens + ADDED * (n_distinct + 1))
                 words = np.frombuffer(row["words"], _U64)
                 context = np.concatenate([totals[words == _END], totals[tokens[:-1]]])
-                pair = shared.value.counts(pair_hashes(words[tokens], ends))
+                levels = np.concatenate([unsqueezed(part["levels"], np.uint8) for part in row["pair_parts"]])
+                pair = np.append(0.0, 2.0 ** np.arange(64))[levels[distinct_pairs(row, pair_shards)[3]]]
                 share = np.minimum(pair, context) / np.maximum(context, 1)
                 first = ends - np.diff(ends, prepend=0)
                 per_text = lambda x: np.add.reduceat(x, first)  # no text is without tokens
@@ -243,6 +252,7 @@ def text_probabilities(docs: DataFrame, held_out_fold: int = 0, folds: int = FOL
                 )
 
     parts = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "totals"))).alias("parts"))
-    return blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words").join(parts, "block").drop("block").mapInArrow(
+    pair_parts = pair_levels(blocks, pair_shards).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "levels"))).alias("pair_parts"))
+    return blocks.select("block", "doc_ids", "held_out", "ends", "tokens", "words").join(parts, "block").join(pair_parts, "block").drop("block").mapInArrow(
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )

@@ -96,11 +96,24 @@ def test_base_probabilities_are_exact(spark, monkeypatch):
 
 def test_pair_filter_returns_quantised_counts(spark):
     rows = [(k, "red fox" if k < 40 else "blue fish") for k in range(45)]
-    docs = documents(spark, rows).selectExpr("doc_id", "false AS held_out", "text")
-    kept = language_model.pair_filter(language_model.saved(language_model.blocks_of(docs)), 2, 10, 1 << 16)
-    pair = lambda text: language_model.pair_hashes(language_model.word_hashes(language_model.pa.array([text]))[0], None)[1:]
-    assert kept.counts(pair("red fox")).tolist() == [40.0]
-    assert kept.counts(pair("blue fish")).tolist() == [0.0]
+    docs = documents(spark, rows).selectExpr("doc_id", "doc_id = 44 AS held_out", "text")
+    blocks = language_model.saved(language_model.blocks_of(docs))
+    found = Counter()
+    for r in language_model.pair_levels(blocks, 2).collect():
+        found.update(language_model.unsqueezed(r.levels, np.uint8).tolist())
+    # In blocks with foxes, three pairs of count 40; in blocks with fish, three of count 4.
+    assert set(found) == {6, 3}
+    pair = lambda text: language_model.pair_hashes(language_model.word_hashes(language_model.pa.array([text]))[0], None)[1:] & np.uint64(2**40 - 1)
+    kept = language_model.PairFilter(np.concatenate([pair("red fox"), pair("blue fish")]), np.array([40, 5]))
+    assert [int(kept.levels(pair(t))[0]) for t in ("red fox", "blue fish", "red fish")] == [6, 3, 0]
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    """18 million tokens, and one text whose words stand nowhere else."""
+    rows = spark.range(36).selectExpr("id AS doc_id", "CASE WHEN id = 1 THEN 'zig zag' ELSE repeat('a b ', 280000) END AS text")
+    got = language_model.text_probabilities(rows, held_out_fold=-1).where("doc_id = 1").first()
+    assert got.train_tokens > 1 << 24
+    assert got.score > got.base_score + 10
 
 
 def test_probabilities_of_an_empty_table(spark):
