@@ -173,7 +173,10 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that the index lists, each read and inflated by itself."""
+    """The records that the index lists, each read and inflated by itself.
+
+    Fails when a response's payload has another size or digest than its headers say.
+    """
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
 
     def page_of(urn: str | None) -> int | None:
@@ -192,11 +195,14 @@ def read_records(index: DataFrame) -> DataFrame:
                 data = zlib.decompress(file.read(row["length"]), 31)
                 head, _, block = data[:-4].partition(END)
                 fields, (http, _, payload) = header_fields(head), block.partition(END)
+                size, digest = int(header_fields(http)["content-length"]), fields["warc-payload-digest"].removeprefix("sha1:")
+                if fields["warc-type"] == "response" and (len(payload), payload_digest(payload)) != (size, digest):
+                    raise ValueError(f"damaged payload in {row['path']} at {row['offset']}")
                 rows.append(
                     {
                         "page_id": page_of(fields.get("warc-record-id")),
-                        "payload_bytes": int(header_fields(http)["content-length"]),
-                        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+                        "payload_bytes": size,
+                        "payload_digest": digest,
                         "record_type": fields["warc-type"],
                         "refers_to": page_of(fields.get("warc-refers-to")),
                         "payload": payload if fields["warc-type"] == "response" else None,

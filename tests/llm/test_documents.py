@@ -137,6 +137,21 @@ def test_archives_return_every_page(spark):
         assert got[i].payload == (payload if got[i].record_type == "response" else None)
 
 
+@pytest.mark.parametrize("payload", [b"abxd", b"abc"])
+def test_damaged_payloads_are_not_read(spark, tmp_path, payload):
+    """A record damaged on purpose: its headers belong to another payload."""
+    good = web_archives.record(1, "u", b"abcd", web_archives.payload_digest(b"abcd"), None)
+    for name, data in (("good", good), ("damaged", good.replace(b"abcd", payload))):
+        member = web_archives.gzip_member(data)
+        (tmp_path / name).write_bytes(member)
+        index = spark.createDataFrame([(f"file://{tmp_path}/{name}", 0, len(member), "", "response", "")], web_archives.INDEX)
+        if name == "good":
+            assert web_archives.read_records(index).first().payload == b"abcd"
+        else:
+            with pytest.raises(Exception, match="damaged payload"):
+                web_archives.read_records(index).collect()
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10, 1), ("a", "x", "2", 100, 1), ("a", "y", "1", 100, 1), ("b", "x", "1", 30, 1)], "form string, lang string, source string, tokens bigint, n_docs bigint")
     got = mixing.shared_budgets(leaves, mixing.LEVELS, {"a": 1, "b": 1, "a/x": 3}, F.lit(120.0), 1)
