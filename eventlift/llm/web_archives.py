@@ -150,7 +150,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Rewrite each archive in ``path`` with a gzip member for every record; returns the index of all members."""
+    """Rewrite each archive in ``path`` with a gzip member for every record; returns the index of all members.
+
+    The index stays beside the archives, as Parquet in ``index``, so their records can be read at any later time.
+    """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = pa.fs.FileSystem.from_uri(folder)
@@ -169,7 +172,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         offset += len(member)
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([(n, pa.int64() if n in ("offset", "length") else pa.string()) for n in names]))
 
-    return saved(archives.repartition("path").mapInArrow(rewrite, INDEX))
+    archives.repartition("path").mapInArrow(rewrite, INDEX).write.parquet(f"{folder}/index")
+    return archives.sparkSession.read.parquet(f"{folder}/index")
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -219,7 +223,7 @@ def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     A NULL ``html`` is an empty payload.  Pages that repeat another's payload become revisit records
     that name it in ``refers_to``.  Rows that repeat the original's ``page_id`` are responses too, as are
-    all copies of a payload that no page with an id holds.  The archives stay in a folder of their own
+    all copies of a payload that no page with an id holds.  The archives and their index stay in a folder of their own
     under ``spark.checkpoint.dir``.
     """
     folder = fresh_dir(pages.sparkSession, "archives")

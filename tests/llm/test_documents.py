@@ -152,6 +152,14 @@ def test_damaged_payloads_are_not_read(spark, tmp_path, payload):
                 web_archives.read_records(index).collect()
 
 
+def test_archives_keep_their_index(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "u", f"page {k}") for k in range(20)], "page_id bigint, url string, html string")
+    written = web_archives.write_archives(web_archives.with_originals(pages), f"file://{tmp_path}/streams")
+    web_archives.normalise_archives(written, f"file://{tmp_path}/records")
+    later = web_archives.read_records(spark.read.parquet(f"{tmp_path}/records/index").where("record_id = '<urn:page:7>'"))
+    assert [r.payload for r in later.collect()] == [b"page 7"]
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10, 1), ("a", "x", "2", 100, 1), ("a", "y", "1", 100, 1), ("b", "x", "1", 30, 1)], "form string, lang string, source string, tokens bigint, n_docs bigint")
     got = mixing.shared_budgets(leaves, mixing.LEVELS, {"a": 1, "b": 1, "a/x": 3}, F.lit(120.0), 1)
