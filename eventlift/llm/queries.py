@@ -9,8 +9,10 @@ from eventlift.llm.fingerprints import fingerprint_report
 from eventlift.llm.language_model import text_probabilities
 from eventlift.llm.mixing import mixed_documents
 from eventlift.llm.near_duplicates import near_duplicates
+from eventlift.llm.near_vectors import near_vectors
 from eventlift.llm.packing import pack_documents
 from eventlift.llm.personal_data import personal_data_report
+from eventlift.llm.phrases import collocations
 from eventlift.llm.quality import quality_scores
 from eventlift.llm.toxicity import toxicity_scores
 from eventlift.llm.web_archives import archive_pages
@@ -68,3 +70,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The document that stays for every document's text."""
     return exact_duplicates(table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every embedding."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The collocations of every language."""
+    return collocations(table(spark, folder, "documents"))
