@@ -65,15 +65,13 @@ def test_odd_texts_in_many_shards(spark):
     ] * 4
     docs = spark.createDataFrame([(i, t, l, "clash", 0) for i, (t, l) in enumerate(texts)], "doc_id int, text string, lang string, phrase string, n int")
     expected = plain_collocations(texts, 4, 3, 10)
-    assert sorted(map(tuple, phrases.collocations(docs.repartition(3), least=4, longest=3, best=10, shard_bytes=100).collect())) == expected
+    assert sorted(map(tuple, phrases.collocations(docs.repartition(3), least=4, longest=3, best=10, shard_phrases=10).collect())) == expected
 
 
 def test_shards_of_any_size_lose_no_phrase(spark):
-    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
-    sizes = [size for size, _ in phrases.shards(iter(docs.select("text", "lang").toArrow().to_batches()), 20_000)]
-    assert len(sizes) > 10
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").repartition(20)
     expected = plain_collocations(docs.select("text", "lang").collect(), 20, 5, 50)
-    assert sorted(map(tuple, phrases.collocations(docs, least=20, best=50, shard_bytes=20_000).collect())) == expected
+    assert sorted(map(tuple, phrases.collocations(docs, least=20, best=50, shard_phrases=5_000).collect())) == expected
 
 
 def test_empty_table(spark):
