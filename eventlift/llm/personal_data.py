@@ -181,7 +181,12 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_context
     return base.join(added, same, "left").select("doc_id", "text_key", "base", found.alias("found"))
 
 
+def number_of(kind: str, spans: Column) -> Column:
+    place = KINDS.index(kind)
+    return F.size(F.filter(spans, lambda s: s["place"] == place)).cast("bigint")
+
+
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Counts of each kind, all spans, and a digest of the spans found by form, for every row."""
-    counts = [F.size(F.filter("base", lambda s, k=k: s["place"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(PATTERNS)]
+    counts = [number_of(kind, F.col("base")).alias(f"n_{kind}") for kind in PATTERNS]
     return personal_data(docs).select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

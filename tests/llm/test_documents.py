@@ -75,6 +75,9 @@ def test_personal_data_by_form(spark):
     got = personal_data.personal_data_report(documents(spark, rows)).collect()
     assert sorted((str(r.doc_id), r.spans) for r in got) == sorted((str(i), plain_spans(t)) for i, t in rows)
     assert all(r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest() for r in got)
+    for r in got:
+        kinds = [span.split(":")[0] for span in r.spans.split(",")]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
 
 
 def test_names_that_reveal_an_address_are_replaced(spark):
