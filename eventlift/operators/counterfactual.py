@@ -36,7 +36,11 @@ def daily_features(bills: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     ``total_amt`` counts NULL amounts as 0; ``day_index`` is calendar days since
     the shop's first trading day.  Days without bills stay absent.
     """
-    daily = daily_rollup(bills)
+    return features_of_days(daily_rollup(bills), study)
+
+
+def features_of_days(daily: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """The same from shop-days with their ``revenue``."""
     return daily.select(
         "store_id",
         "date",
@@ -76,7 +80,7 @@ def _moments(train: Column, over: Window | None = None) -> dict[str, Column]:
     }
 
 
-def _coefficients(m: dict[str, Column]) -> dict[str, Column]:
+def coefficients(m: dict[str, Column]) -> dict[str, Column]:
     """Closed-form least squares of y on (1, t, w) from the moments.
 
     With a singular system the minimum-norm slopes on centred data are
@@ -108,7 +112,7 @@ def fit_baseline_by(features: DataFrame, train: Column) -> DataFrame:
     """One row per shop: ``intercept, day_index_coef, is_weekend_coef, n_train`` over its train rows."""
     m = _moments(train)
     moments = features.groupBy("store_id").agg(*[c.alias(k) for k, c in m.items()])
-    coef = _coefficients({k: F.col(k) for k in m})
+    coef = coefficients({k: F.col(k) for k in m})
     return moments.select("store_id", *[coef[k].alias(k) for k in ("intercept", "day_index_coef", "is_weekend_coef", "n_train")])
 
 
@@ -119,7 +123,7 @@ def fit_baseline(features: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame
 
 def with_baseline(features: DataFrame, train: Column) -> DataFrame:
     """Attach each shop's fitted coefficients to its rows, fitted over a window, and the prediction."""
-    coef = _coefficients(_moments(train, _shop()))
+    coef = coefficients(_moments(train, _shop()))
     out = features.withColumns({k: coef[k] for k in ("intercept", "day_index_coef", "is_weekend_coef", "n_train")})
     prediction = (
         F.col("intercept")
