@@ -104,8 +104,11 @@ def daily_rollup(
     whose payment type is exactly each given text) and ``min_amount`` /
     ``max_amount``.
 
-    ``lines`` carry either a parsed ``date`` or the raw ``date_text``.
+    ``lines`` carry either a parsed ``date`` or the raw ``date_text``.  A rollup passes as it is, so every
+    analysis of bills also takes a stored rollup that has the columns it needs.
     """
+    if "revenue" in lines.columns:
+        return lines
     aggs = _rollup_aggs(payment_types, extremes)
     if distinct_bills:
         per_bill = with_bill_dates(lines).groupBy(*DAY_KEYS, "bill_no").agg(*aggs)

@@ -171,6 +171,41 @@ def export_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(f"{out}/lines")
 
 
+def bills_counted_once(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """The canonical sales table with every sale once, and what was removed from each shop.
+
+    Loading a line again, or a whole file under another number, changes nothing.
+    """
+    out = _out(spark, output_dir, "bills_counted_once")
+    lines = tables.pos_export(spark, data_dir)
+    replace_parquet(cleaning.canonical_sales(exports.bills_counted_once(lines), study), f"{out}/sales")
+    sales = spark.read.schema(CANONICAL_SALES).parquet(f"{out}/sales")
+    replace_parquet(exports.removed_per_shop(lines, sales, study), f"{out}/removed")
+    return sales
+
+
+def load_till_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export lines from raw till files; a malformed line anywhere stops the job before it writes anything.
+
+    The files are read twice, to check them and to keep their lines as Parquet, from which all later steps read.
+    """
+    lines = cleaning.till_lines(csv.read_till_files(spark, path))
+    cleaning.raise_if_malformed(lines)
+    return materialize(lines.drop("malformed"), "till_lines")
+
+
+def ingest_till_files(spark: SparkSession, path: str, output_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Raw till files → canonical sales table, its CSV export, and the quality counts of each shop."""
+    lines = load_till_files(spark, path)
+    replace_parquet(quality.export_quality_report(lines, study), f"{output_dir}/quality")
+    replace_parquet(cleaning.canonical_sales(lines, study), f"{output_dir}/sales")
+    sales = spark.read.schema(CANONICAL_SALES).parquet(f"{output_dir}/sales")
+    csv.write_sales_csv(sales, f"{output_dir}/csv")
+    return sales
+
+
 def actual_vs_baseline(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -75,3 +75,15 @@ SELECT per.*,
        (((20000 * split + total) // (2 * total)) / 100)::DECIMAL(5,2) AS split_pct
 FROM per JOIN pay ON per.store_id = pay.store_id AND per.period_order = pay.period_order
 """
+
+# Each content as often as the fullest file has it, then the canonical table of these lines.
+BILLS_COUNTED_ONCE_SQL = f"""WITH lines AS (SELECT * FROM pos_export),
+per_file AS (
+    SELECT store_id, date_text, bill_no, customer_name, sales_type, gross_amt, gst_amt, tot_amt, batch_id,
+           count(DISTINCT line_no) AS n
+    FROM lines GROUP BY ALL
+),
+fullest AS (SELECT * EXCLUDE (batch_id, n), max(n) AS n FROM per_file GROUP BY ALL),
+pos_export AS (SELECT * EXCLUDE n, unnest(range(n)) AS copy FROM fullest)
+SELECT * FROM ({EXPORT_INGEST_CLEAN_SQL})
+"""

@@ -110,3 +110,18 @@ def read_raw_export_csv(spark: SparkSession, path: str) -> DataFrame:
     # Holds for every line, and has each field converted whichever columns are used later.
     every_field = F.concat_ws("", *[F.col(f"`{name}`").cast("string") for name in raw.columns])
     return raw.where(every_field != NULL_MARKER)
+
+
+def read_till_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw till files in folders named ``store_id=<shop>``, every field as text, so that bad ones can be listed.
+
+    Columns go by their position; header texts don't matter.  A line with too few or too many fields has its
+    text in ``CORRUPT_LINE``.
+    """
+    from eventlift.sources.schemas import RAW_EXPORT_CSV
+
+    text = T.StructType([T.StructField(name, T.StringType()) for name in [*RAW_EXPORT_CSV.names, CORRUPT_LINE]])
+    raw = spark.read.schema(text).options(**READ_OPTIONS, columnNameOfCorruptRecord=CORRUPT_LINE).csv(path)
+    if "store_id" not in raw.columns:
+        raise ValueError(f"no folders named store_id=<shop> in {path}")
+    return raw.withColumn("store_id", F.col("store_id").cast("bigint"))
