@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,8 @@ END_ID = 2
 GROUP_TOKENS = 4 << 20
 #: Tokens of one training step.
 STEP_TOKENS = 1 << 18
-#: Words whose ids a task remembers.
-CACHED_WORDS = 400_000
+#: Parts of words whose ids a task remembers.
+CACHED_PARTS = 1_000_000
 #: Bytes of text tokenized at once.
 BATCH_BYTES = 8 << 20
 
@@ -51,50 +53,86 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: What the tokenizer encodes one by one, once white space is gone and letters are in lower case.
+PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)"
+#: Characters of words that can be cut into parts.  Any other one may compose with its neighbours, change its length in lower case, or be white space.
+KNOWN = "\x21-\x7e\xa1-\u012f\u0131-\u017f"
+#: Names of special tokens begin like this; the tokenizer looks for them first.
+SPECIAL = "<|"
+
+
+def word_parts(words: pa.Array) -> pa.Array:
+    """The parts of each word that the tokenizer encodes one by one; a word for which they aren't certain stays whole."""
+    simple = pc.and_(pc.string_is_ascii(words), pc.utf8_is_alpha(words))
+    rest = words.filter(pc.invert(simple))
+    whole = pc.or_(pc.match_substring_regex(rest, f"[^{KNOWN}]"), pc.match_substring(rest, SPECIAL))
+    cut = pc.ascii_rtrim_whitespace(pc.replace_substring_regex(pc.utf8_lower(rest), pattern=PARTS, replacement=r"\1 "))
+    return pc.ascii_split_whitespace(pc.replace_with_mask(pc.ascii_lower(words), pc.invert(simple), pc.if_else(whole, rest, cut)))
+
+
+def gathered(pool: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of ``pool`` (of these sizes, one after another) in ``order``, and where each ends."""
+    n = sizes[order]
+    ends = np.cumsum(n)
+    firsts = np.cumsum(sizes) - sizes
+    return pool[np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[order] - ends + n, n)], ends
+
+
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word once.
+    """Token ids of whole texts, encoding each distinct part of a word once.
 
     The tokenizer drops white space and never joins text across it, so the ids of a text are the
-    ids of its words in order.
+    ids of its words in order.  Most words are rare, but made of parts that other words have, too.
     """
 
-    def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, cached_parts: int = CACHED_PARTS) -> None:
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cached_words = cached_words
+        self.whole = Tokenizer.from_file(path)
+        self.part = Tokenizer.from_file(path)
+        self.part.normalizer = normalizers.Sequence([])
+        self.part.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.cached_parts = cached_parts
         self.cache: dict[str, bytes] = {}
 
+    def remember(self, parts: pa.Array) -> list[str]:
+        """Put the ids of all parts into the cache."""
+        names = parts.to_pylist()
+        new = [p for p in names if p not in self.cache]
+        if len(self.cache) + len(new) > self.cached_parts:
+            self.cache, new = {}, names
+        known = re.compile(f"[{KNOWN}]*").fullmatch
+        is_part = [known(p) is not None and SPECIAL not in p for p in new]
+        for tokenizer, own in ((self.part, list(compress(new, is_part))), (self.whole, [p for p, part in zip(new, is_part) if not part])):
+            for at in range(0, len(own), 10_000):
+                some = own[at : at + 10_000]
+                got = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)  # one result for all, which is cheaper
+                ids = np.array(got.ids, np.uint32).tobytes()
+                ends = (4 * np.cumsum(np.bincount(np.array(got.word_ids, np.int64), minlength=len(some)))).tolist()
+                self.cache.update(zip(some, (ids[a:b] for a, b in zip([0, *ends], ends))))
+        return names
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text closed by ``END_ID``, and each text's first position (with a closing entry)."""
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         flat = words.flatten().dictionary_encode()
-        distinct = flat.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.cache]
-        if len(self.cache) + len(new) > self.cached_words:
-            self.cache = {}
-            new = distinct
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[word] = np.array(got.ids, np.uint32).tobytes()
-        coded = [self.cache[w] for w in distinct] + [np.uint32(END_ID).tobytes()]
-        pool = np.frombuffer(b"".join(coded), np.uint32)
+        cut = word_parts(flat.dictionary)
+        parts = cut.flatten().dictionary_encode()
+        coded = [self.cache[p] for p in self.remember(parts.dictionary)]
         sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        firsts = np.cumsum(sizes) - sizes
+        pool, ends = gathered(np.frombuffer(b"".join(coded), np.uint32), sizes, parts.indices.to_numpy())
+        ends = np.concatenate([[0], ends])[cut.offsets.to_numpy()]
 
         # The words of all texts, with the end id as one more word after each text.
-        counts = np.diff(words.offsets.to_numpy())
-        ends = np.cumsum(counts + 1) - 1
-        order = np.full(len(flat) + len(texts), len(distinct), np.int64)
+        pool, sizes = np.append(pool, np.uint32(END_ID)), np.append(np.diff(ends), 1)
+        last = np.cumsum(np.diff(words.offsets.to_numpy()) + 1) - 1
+        order = np.full(len(flat) + len(texts), len(flat.dictionary), np.int64)
         inner = np.ones(len(order), bool)
-        inner[ends] = False
+        inner[last] = False
         order[inner] = flat.indices.to_numpy()
-        n = sizes[order]
-        after = np.cumsum(n)
-        ids = pool[np.arange(after[-1] if len(after) else 0) + np.repeat(firsts[order] - after + n, n)]
-        return ids, np.concatenate([[0], after[ends]]).astype(np.int64)
+        ids, after = gathered(pool, sizes, order)
+        return ids, np.concatenate([[0], after[last]]).astype(np.int64)
 
 
 def fill_windows(pieces: list[Piece], max_tokens: int) -> Iterator[tuple[int, list[Piece]]]:

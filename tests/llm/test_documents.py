@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,19 @@ def test_packing_places_every_token_once(spark):
     assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
+def test_ids_of_word_parts_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = packing.tokenizer_file()
+    texts = ["".join(chr(c) + "x" * (c % 2) for c in range(at, min(at + 50, 0xD800))) for at in range(1, 0xD800, 50)]
+    texts += [f"{a}{chr(c)}{b}" for c in range(1, 0x250) for a, b in (("Ab1", "s"), ("'", "'S"), ("e", "\u0301x"))]
+    texts += ["It's THEY'LL o'd 'tis x'y's", "12.5%", "e\u0301te\u0301 ÉTÉ ΣΑΣ İstanbul", "\U0001f600a \U0001f468\u200d\U0001f469", "a<|endoftext|>b <|startoftext|>", "", "a" * 3000, None]
+    plain = Tokenizer.from_file(path)
+    ids, firsts = packing.WordTokenizer(path, cached_parts=1000).encode(pa.array(texts))
+    for text, a, b in zip(texts, firsts[:-1], firsts[1:]):
+        assert ids[a:b].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 2], text
+
+
 @pytest.mark.parametrize("lengths", [[3000, 3000], [5] * 3, [1025] * 50, [700] * 9 + [4096], [1], [9000, 17]])
 def test_groups_of_equal_lengths_are_packed_whole(lengths):
     packed = packing.pack(np.array(lengths))
