@@ -17,6 +17,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.fs
@@ -29,6 +30,8 @@ from eventlift.sources.storage import fresh_dir
 #: Bytes of payload after which a task begins another archive.
 ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
+#: Tasks that archives are dealt to; beyond that, a task gets several.
+MOST_TASKS = 10_000
 END = b"\r\n\r\n"
 
 INDEX = "path string, offset bigint, length bigint, record_id string, record_type string, payload_digest string"
@@ -38,14 +41,15 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record, or a revisit record without the payload when another record holds it."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: datetime | None = None) -> bytes:
+    """A response record, or a revisit record without the payload when another record holds it; ``date`` is now by default."""
     revisit = refers_to is not None
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (b"" if revisit else payload)
     head = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
+        "WARC-Date": (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         **({"WARC-Refers-To": f"<urn:page:{refers_to}>", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"} if revisit else {}),
@@ -114,13 +118,19 @@ def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     originals = rows.where(F.octet_length("payload") >= least_bytes).groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-    # Only payloads that occur more than once are looked up.
-    repeated = originals.where("copies > 1").select("sha1", "original")
+    # Only payloads that occur more than once are looked up.  Saving them lets Spark split a payload with very many copies.
+    repeated = saved(originals.where("copies > 1").select("sha1", "original"))
     return rows.join(repeated, "sha1", "left").select(
         "page_id", "url", "payload", F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("refers_to")
     )
 
 
+def dealt_by_archive(rows: DataFrame) -> DataFrame:
+    """Rows about archives, dealt to as many tasks as there are archives: the rows are short, but the archives aren't."""
+    archives = rows.select("path").distinct().count()
+    return rows.repartition(min(max(archives, 1), MOST_TASKS), "path")
+
+
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write pages as whole-file gzip archives under ``folder``; one row, ``path``, for each archive."""
 
@@ -172,7 +182,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         offset += len(member)
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], pa.schema([(n, pa.int64() if n in ("offset", "length") else pa.string()) for n in names]))
 
-    archives.repartition("path").mapInArrow(rewrite, INDEX).write.parquet(f"{folder}/index")
+    dealt_by_archive(archives).mapInArrow(rewrite, INDEX).write.parquet(f"{folder}/index")
     return archives.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -215,7 +225,7 @@ def read_records(index: DataFrame) -> DataFrame:
             kinds = [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
-    return index.mapInArrow(read, schema)
+    return dealt_by_archive(index).sortWithinPartitions("path", "offset").mapInArrow(read, schema)
 
 
 def archive_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

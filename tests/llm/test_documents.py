@@ -177,6 +177,26 @@ def test_archives_keep_their_index(spark, tmp_path):
     assert [r.payload for r in later.collect()] == [b"page 7"]
 
 
+def test_archives_are_spread_over_tasks(spark, tmp_path):
+    rows = [(k, "u", f"page {k % 30}", k) for k in range(60)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, path int").repartition(8)
+    written = web_archives.write_archives(web_archives.with_originals(pages), f"file://{tmp_path}/streams")
+    index = web_archives.normalise_archives(written, f"file://{tmp_path}/records")
+    archives = index.select("path").distinct().count()
+    assert archives == written.count() > 2
+    assert len([f for f in os.listdir(tmp_path / "records" / "index") if f.startswith("part-")]) > archives / 3
+    assert web_archives.read_records(index).select(F.spark_partition_id()).distinct().count() > archives / 3
+
+
+def test_every_record_has_a_date(spark):
+    head = web_archives.record(1, "u", b"x", "digest", None).split(web_archives.END)[0]
+    assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", web_archives.header_fields(head)["warc-date"])
+
+
+def test_no_pages_give_no_records(spark):
+    assert web_archives.archive_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
 def test_budgets_go_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", "1", 10, 1), ("a", "x", "2", 100, 1), ("a", "y", "1", 100, 1), ("b", "x", "1", 30, 1)], "form string, lang string, source string, tokens bigint, n_docs bigint")
     got = mixing.shared_budgets(leaves, mixing.LEVELS, {"a": 1, "b": 1, "a/x": 3}, F.lit(120.0), 1)
