@@ -19,6 +19,9 @@ micro-batch in ``foreachBatch`` and follows the same rules:
   figures are stored for the shops that a micro-batch touched, and the newest
   row of a shop counts.  A write that fails half-way can harm only the folder
   of its own micro-batch, which the replay writes again.
+* **Old micro-batches are merged.**  Every ``MERGE_EPOCHS`` micro-batches, what
+  they stored becomes one table, a row for each day, file or shop.  Readers take
+  the newest merged table that is complete and the micro-batches after it.
 
 Nothing is dropped for arriving late: no watermark discards rows, however
 old the sale date of a late line.  The checkpoint location records which
@@ -37,12 +40,28 @@ from eventlift.operators.analysis import retention_by_shop
 from eventlift.operators.bills import with_period
 from eventlift.operators.exports import LINE_KEY, utc_date
 from eventlift.sources.schemas import POS_EXPORT
+from eventlift.sources.storage import replace_parquet, versions
 from eventlift.study import DEFAULT_STUDY, Study
 
 EPOCH = "epoch"
 # Stored type of money sums, fixed so that every epoch writes the same Parquet type.
 SUM_TYPE = "decimal(30,2)"
 DAILY_SCHEMA = f"store_id bigint, date date, revenue {SUM_TYPE}, bills bigint, amount_rows bigint, {EPOCH} bigint"
+INGESTED_SCHEMA = (
+    "store_id bigint, batch_id bigint, line_no int, date date, bill_no int, sales_type string, "
+    "gross_amt decimal(10,2), gst_amt decimal(10,2), total_amt decimal(10,2), ingested_at timestamp"
+)
+MONITOR_SCHEMA = (
+    "batch_id bigint, lines bigint, distinct_lines bigint, bad_dates bigint, null_totals bigint, other_types bigint, "
+    f"first struct<ingested_at: timestamp, line_no: int, store_id: bigint>, last_ingested_at timestamp, {EPOCH} bigint"
+)
+RETENTION_SCHEMA = (
+    "store_id bigint, pre_closure_avg_daily_sales double, post_closure_avg_daily_sales double, post_opening_avg_daily_sales double, "
+    "uplift_captured_post_closure_avg double, uplift_lost_post_opening_avg double, retention_percent_post_opening_avg double, "
+    f"{EPOCH} bigint"
+)
+# Micro-batches after which the stored rows are merged.
+MERGE_EPOCHS = 50
 # Files of a micro-batch, so that a backlog doesn't become a single one.
 FILES_PER_TRIGGER = 1000
 
@@ -100,6 +119,30 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: list[str]
     writer.parquet(f"{root}/{EPOCH}={epoch_id}")
 
 
+def stored(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """What micro-batches have stored under ``root``; no rows when none has stored anything yet."""
+    return spark.read.schema(schema).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], schema)
+
+
+def current(spark: SparkSession, root: str, schema: str, epoch_id: int | None = None) -> DataFrame:
+    """The newest merged table of ``root`` and what later micro-batches added; with ``epoch_id``, as that one finds it."""
+    merged = [n for n in versions(spark, f"{root}_merged") if epoch_id is None or n < epoch_id]
+    rows = stored(spark, root, schema)
+    if epoch_id is not None:
+        rows = rows.where(F.col(EPOCH) <= epoch_id)
+    if not merged:
+        return rows
+    old = spark.read.schema(schema).parquet(f"{root}_merged/version={merged[-1]}")
+    return rows.where(F.col(EPOCH) > merged[-1]).unionByName(old)
+
+
+def merge_now_and_then(spark: SparkSession, root: str, schema: str, epoch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Every ``MERGE_EPOCHS`` micro-batches, store ``merge`` of all rows as one table; a replay writes it again."""
+    if (epoch_id + 1) % MERGE_EPOCHS == 0:
+        merged = merge(current(spark, root, schema, epoch_id)).withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+        replace_parquet(merged, f"{root}_merged/version={epoch_id}")
+
+
 def new_lines(batch: DataFrame, epoch_id: int, log_root: str, columns: list[Column | str]) -> DataFrame:
     """Lines of this micro-batch that no earlier micro-batch stored; stores them in the log and returns them.
 
@@ -125,41 +168,27 @@ def new_lines(batch: DataFrame, epoch_id: int, log_root: str, columns: list[Colu
     return spark.read.schema(lines.schema).parquet(f"{log_root}/{EPOCH}={epoch_id}")
 
 
-def clean_line_columns() -> list[Column]:
+def clean_line_columns(study: Study = DEFAULT_STUDY) -> list[Column]:
     """Cleaned columns of an export line (the incremental table)."""
     return [
         F.col("store_id"),
         parse_day_first("date_text").alias("date"),
         F.col("bill_no"),
         F.col("sales_type"),
-        canonical_amount("gross_amt").alias("gross_amt"),
-        canonical_amount("gst_amt").alias("gst_amt"),
-        canonical_amount("tot_amt").alias("total_amt"),
+        canonical_amount("gross_amt", study.amount_limit).alias("gross_amt"),
+        canonical_amount("gst_amt", study.amount_limit).alias("gst_amt"),
+        canonical_amount("tot_amt", study.amount_limit).alias("total_amt"),
         F.col("ingested_at"),
     ]
 
 
-INGEST_COLUMNS = [
-    "store_id",
-    "batch_id",
-    "line_no",
-    "date",
-    "bill_no",
-    "sales_type",
-    "gross_amt",
-    "gst_amt",
-    "total_amt",
-    "ingested_at",
-]
-
-
-def incremental_ingest_handler(output_dir: str) -> Callable[[DataFrame, int], None]:
+def incremental_ingest_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable[[DataFrame, int], None]:
     """Micro-batch step: store new clean lines; copy lines with unparsable dates to the quarantine table."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        cols = clean_line_columns() + [F.col("date_text")]
+        cols = clean_line_columns(study) + [F.col("date_text")]
         fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", cols)
         bad = fresh.where(F.col("date_text").isNotNull() & F.col("date").isNull())
         write_epoch(bad.drop("ingest_day", "ingest_month"), f"{output_dir}/quarantine", epoch_id)
@@ -169,7 +198,7 @@ def incremental_ingest_handler(output_dir: str) -> Callable[[DataFrame, int], No
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """The incremental clean table: one row per file line."""
-    return spark.read.parquet(f"{output_dir}/lines").select(*INGEST_COLUMNS)
+    return stored(spark, f"{output_dir}/lines", INGESTED_SCHEMA).drop(EPOCH, "ingest_month")
 
 
 def daily_handler(output_dir: str, study: Study = DEFAULT_STUDY, after: Callable[[DataFrame, int], None] | None = None):
@@ -189,9 +218,11 @@ def daily_handler(output_dir: str, study: Study = DEFAULT_STUDY, after: Callable
             F.count(F.lit(1)).alias("bills"),
             F.count("amount").alias("amount_rows"),
         )
-        write_epoch(added, f"{output_dir}/daily", epoch_id)
+        root = f"{output_dir}/daily"
+        write_epoch(added, root, epoch_id)
         if after is not None:
-            after(batch.sparkSession.read.schema(DAILY_SCHEMA).parquet(f"{output_dir}/daily"), epoch_id)
+            after(current(batch.sparkSession, root, DAILY_SCHEMA, epoch_id), epoch_id)
+        merge_now_and_then(batch.sparkSession, root, DAILY_SCHEMA, epoch_id, daily_totals)
 
     return handle
 
@@ -205,7 +236,7 @@ def daily_totals(added: DataFrame) -> DataFrame:
 
 def read_daily_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """The per-shop daily sales table kept current by the stream."""
-    daily = daily_totals(spark.read.schema(DAILY_SCHEMA).parquet(f"{output_dir}/daily"))
+    daily = daily_totals(current(spark, f"{output_dir}/daily", DAILY_SCHEMA))
     return daily.select(
         "store_id",
         "date",
@@ -232,17 +263,22 @@ def monitor_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable[[
             F.max("ingested_at").alias("last_ingested_at"),
         )
         new_per_file = fresh.groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_lines"))
-        write_epoch(counts.join(new_per_file, "batch_id", "left"), f"{output_dir}/monitor", epoch_id)
+        root = f"{output_dir}/monitor"
+        write_epoch(counts.join(new_per_file, "batch_id", "left"), root, epoch_id)
+        merge_now_and_then(batch.sparkSession, root, MONITOR_SCHEMA, epoch_id, file_totals)
 
     return handle
 
 
+def file_totals(counted: DataFrame) -> DataFrame:
+    """Each file's counts, summed over the micro-batches that had lines of it."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "distinct_lines", "bad_dates", "null_totals", "other_types")]
+    return counted.groupBy("batch_id").agg(*sums, F.min("first").alias("first"), F.max("last_ingested_at").alias("last_ingested_at"))
+
+
 def read_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     """Counts of each export file over all micro-batches."""
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("lines", "distinct_lines", "bad_dates", "null_totals", "other_types")]
-    files = spark.read.parquet(f"{output_dir}/monitor").groupBy("batch_id")
-    m = files.agg(*sums, F.min("first").alias("first"), F.max("last_ingested_at").alias("last_ingested_at"))
-    return m.select(
+    return file_totals(current(spark, f"{output_dir}/monitor", MONITOR_SCHEMA)).select(
         "batch_id",
         F.col("first.store_id").alias("store_id"),
         "lines",
@@ -260,14 +296,18 @@ def retention_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable
 
     def update(added: DataFrame, epoch_id: int) -> None:
         changed = added.where(F.col(EPOCH) == epoch_id).select("store_id").distinct()
-        days = added.where(F.col(EPOCH) <= epoch_id).join(changed, "store_id", "left_semi")
-        write_epoch(retention_by_shop(with_period(daily_totals(days), study)), f"{output_dir}/retention", epoch_id)
+        days, root = added.join(changed, "store_id", "left_semi"), f"{output_dir}/retention"
+        write_epoch(retention_by_shop(with_period(daily_totals(days), study)), root, epoch_id)
+        merge_now_and_then(added.sparkSession, root, RETENTION_SCHEMA, epoch_id, newest_of_each_shop)
 
     return daily_handler(output_dir, study, after=update)
 
 
-def read_retention(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Each shop's newest retention figures."""
-    rows = spark.read.parquet(f"{output_dir}/retention")
+def newest_of_each_shop(rows: DataFrame) -> DataFrame:
     figures = [c for c in rows.columns if c != EPOCH]
     return rows.groupBy("store_id").agg(F.max_by(F.struct(*figures), EPOCH).alias("newest")).select("newest.*")
+
+
+def read_retention(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each shop's newest retention figures."""
+    return newest_of_each_shop(current(spark, f"{output_dir}/retention", RETENTION_SCHEMA))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,39 @@ def test_replayed_micro_batch_changes_nothing(spark, small_dir):
     once = sorted(es.read_monitor(spark, out).collect())
     monitor(batch, 0)
     assert sorted(es.read_monitor(spark, out).collect()) == once
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_an_empty_export_gives_no_rows(spark, small_dir, name):
+    job, path = JOBS[name][0], fresh_dir(spark, "empty-export")
+    tables.pos_export(spark, small_dir).where("false").write.parquet(path)
+    found = job(spark, path, fresh_dir(spark, "empty-result"))
+    assert found.collect() == []
+    assert found.columns == job(spark, tables.table_path(small_dir, "pos_export"), fresh_dir(spark, "full-result")).columns
+
+
+def test_merged_micro_batches_give_the_same_tables(spark, odd_dir, monkeypatch):
+    """Every second micro-batch merges; one merge fails half-way, and its micro-batch is replayed."""
+    monkeypatch.setattr(es, "MERGE_EPOCHS", 2)
+    lines, out = tables.pos_export(spark, odd_dir), fresh_dir(spark, "merged")
+    batches = [lines.where(f"line_no % 5 = {k}") for k in range(5)]
+    handlers = [es.retention_handler(f"{out}/sales"), es.monitor_handler(f"{out}/files")]
+    write = es.replace_parquet
+
+    def fail_half_way(df, path, *options):
+        write(df.limit(1), path, *options)
+        os.remove(f"{path}/_SUCCESS".removeprefix("file:"))
+        raise OSError("the executor is lost")
+
+    for epoch, batch in enumerate(batches):
+        for handle in handlers:
+            if epoch == 3:
+                monkeypatch.setattr(es, "replace_parquet", fail_half_way)
+                with pytest.raises(OSError):
+                    handle(batch, epoch)
+                monkeypatch.setattr(es, "replace_parquet", write)
+            handle(batch, epoch)
+    assert len(es.versions(spark, f"{out}/sales/daily_merged")) == 2
+    check_against_sql(es.read_daily_sales(spark, f"{out}/sales"), odd_dir, streams_sql.DAILY_SALES_UPSERT_SQL)
+    check_against_sql(es.read_retention(spark, f"{out}/sales"), odd_dir, streams_sql.STREAMING_UPLIFT_RETENTION_SQL)
+    check_against_sql(es.read_monitor(spark, f"{out}/files"), odd_dir, streams_sql.BATCH_QUALITY_MONITOR_SQL)
