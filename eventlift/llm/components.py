@@ -13,13 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hangs every node's larger neighbours, then its smaller ones, under the smallest
     neighbour, until every component is a star.  The number of rounds grows with the logarithm of
-    the graph's size, and a node with many neighbours is never gathered in one task.
+    the graph's size, and the links of a node with many neighbours are never gathered in one task.
     """
 
     edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     while True:
         near = edges.select(F.inline(F.expr("array(struct(u, v AS other), struct(v AS u, u AS other))")))
-        least = near.groupBy("u").agg(F.min("other").alias("least"), F.max("other").alias("most"))
+        # Saved, so that Spark can split the links of a node with very many neighbours when they are joined with it.
+        least = saved(near.groupBy("u").agg(F.min("other").alias("least"), F.max("other").alias("most")))
         # In a star, a node that hangs under another one has no further neighbours.
         if least.where("least < u AND least < most").isEmpty():
             break

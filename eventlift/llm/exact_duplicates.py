@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlift.llm.saved import saved
 from eventlift.llm.word_hashes import chunks, mix, text_bytes
 
 #: Chunks are cut after about this many bytes on average, and never below or above the bounds.
@@ -73,10 +74,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     that ``doc_id`` are the same document and stay with it; where no row of a group has a
     ``doc_id``, ``keep_id`` is NULL and all stay.  ``group_size`` counts rows.
     """
-    found = recipes(docs)
-    groups = found.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return found.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    found = saved(recipes(docs))  # the texts are read and cut once
+    groups = found.groupBy("recipe").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    # Only recipes that occur more than once are looked up.  Saving them lets Spark split a very large group of copies.
+    repeated = saved(groups.where("copies > 1"))
+    keep = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("first"))
+    return found.join(repeated, "recipe", "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"), F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256"
     )
 
 

@@ -29,7 +29,7 @@ TARGETS = {"short": 1, "medium": 6, "long": 3, "short/en": 4, "medium/en": 4, "l
 EPOCHS = 4
 SEED = 17
 #: Documents of a leaf that one step of the running token count covers.
-RUN_DOCUMENTS = 10_000
+RUN_DOCUMENTS = 1_000
 #: Leaves that are sent to every task; with more, documents are joined with them by leaf.
 SENT_LEAVES = 100_000
 
