@@ -65,7 +65,8 @@ def curve_keys(vectors: np.ndarray, bits: int = CURVE_BITS) -> list[bytes]:
     length = np.sqrt((sized * sized).sum(axis=1, keepdims=True))
     level = sized / np.where(length > 0, length, 1) * np.sqrt(vectors.shape[1])
     cells = 1 << bits
-    return keys_of_levels(np.clip(np.floor((level + 2) * cells / 4), 0, cells - 1).astype(np.uint8), bits)
+    # Zero lies within a cell, as vectors are often near zero in most dimensions.
+    return keys_of_levels(np.clip(np.floor((level + 2) * cells / 4 + 0.5), 0, cells - 1).astype(np.uint8), bits)
 
 
 def whole_numbers(vectors: DataFrame, kind: np.dtype) -> DataFrame:

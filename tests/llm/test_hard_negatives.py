@@ -73,3 +73,15 @@ def test_bounds_hold_every_score():
 
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "vec_id bigint, label int, embedding array<float>"), 10) == []
+
+
+def test_zone_maps_shut_out_far_clusters(spark, monkeypatch):
+    monkeypatch.setattr(hard, "BLOCK_BITS", 4)
+    rng = np.random.default_rng(9)
+    rows = [(16 * c + k, k % 2, [float(x) for x in centre + 0.02 * rng.normal(size=16)]) for c, centre in enumerate(np.eye(16)) for k in range(16)]
+    kind = np.dtype("<f8")
+    whole = hard.whole_numbers(spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<double>"), kind)
+    blocks = hard.written_blocks(whole)
+    anchors = blocks.where("vec_id % 16 = 0").select("vec_id", "vector", F.lit(30_000.0).alias("least"), F.lit(80_000.0).alias("most"))
+    chosen, every = hard.blocks_to_read(anchors, hard.zone_maps(blocks, kind), kind).count(), 16 * blocks.select("block").distinct().count()
+    assert 16 <= chosen < every / 3
