@@ -135,7 +135,7 @@ def fingerprint_report(docs: DataFrame, runs: int | None = None) -> DataFrame:
                     yield report(ids, texts)
                     ids, texts, held = ids[-1:], texts[-1:], len(texts[-1])
 
-    dealt = in_runs(docs, runs).repartition(runs, "run").sortWithinPartitions("run", "follows", "doc_id", "text")
+    dealt = in_runs(docs, runs).repartitionById(runs, "run").sortWithinPartitions("run", "follows", "doc_id", "text")
     return dealt.select("doc_id", "text", "run", "follows").mapInArrow(
         task, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     )
