@@ -10,7 +10,7 @@ the join never sees bill-level rows of a busy shop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlift.functions import (
@@ -81,29 +81,30 @@ def _own_daily(bills: DataFrame, calendar: DataFrame, distinct_bills: bool = Fal
     return with_own_periods(daily_rollup(bills, distinct_bills=distinct_bills), calendar)
 
 
-def store_event_retention(bills: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per shop: uplift captured and retained across the periods its own events open (unrounded)."""
-    daily = _own_daily(bills, calendar)
-    aggs = []
-    for k in (1, 2, 3):
-        rev = F.when(F.col("period_order") == k, F.col("revenue"))
-        aggs.append(mean_decimal(F.sum(rev), F.count(rev)).alias(f"m{k}"))
-    means = daily.groupBy("store_id").agg(*aggs)
-    m1, m2, m3 = F.col("m1"), F.col("m2"), F.col("m3")
+def retention_figures(*periods: tuple[str, str]) -> list[Column]:
+    """Retention columns from the revenue and the number of days of periods 1 to 3, given as pairs of column names."""
+    m1, m2, m3 = (mean_decimal(total, days) for total, days in periods)
     gain = (m2 - m1).cast("double")
     kept = (m3 - m1).cast("double")
-    out = means.join(event_dates(calendar, 1, 2), "store_id", "left")
-    return out.select(
-        "store_id",
-        "event1_date",
-        "event2_date",
+    return [
         to_double(m1).alias("m1"),
         to_double(m2).alias("m2"),
         to_double(m3).alias("m3"),
         to_double(m2 - m1).alias("captured"),
         to_double(m2 - m3).alias("lost"),
         F.when(m2 != m1, kept * F.lit(100.0) / gain).alias("retention_pct"),
-    )
+    ]
+
+
+def store_event_retention(bills: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per shop: uplift captured and retained across the periods its own events open (unrounded)."""
+    daily = _own_daily(bills, calendar)
+    aggs = []
+    for k in (1, 2, 3):
+        rev = F.when(F.col("period_order") == k, F.col("revenue"))
+        aggs += [F.sum(rev).alias(f"revenue{k}"), F.count(rev).alias(f"days{k}")]
+    out = daily.groupBy("store_id").agg(*aggs).join(event_dates(calendar, 1, 2), "store_id", "left")
+    return out.select("store_id", "event1_date", "event2_date", *retention_figures(*[(f"revenue{k}", f"days{k}") for k in (1, 2, 3)]))
 
 
 def _first_event_daily(bills: DataFrame, calendar: DataFrame) -> DataFrame:

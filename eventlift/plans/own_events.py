@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlift.operators import own_events
+from eventlift.operators import drivers, own_events
 from eventlift.operators.calendar import event_calendar
 from eventlift.plans.reports import load_bills, load_features
 from eventlift.sources import tables
@@ -28,6 +28,16 @@ def store_event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return own_events.store_event_retention(load_bills(spark, data_dir), load_calendar(spark, data_dir))
 
 
+def growth_drivers(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Whether more bills or larger bills changed each shop's revenue at its events, per payment type."""
+    return drivers.growth_drivers(load_bills(spark, data_dir, study), load_calendar(spark, data_dir), study)
+
+
+def findings_as_reported(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """What each monthly report would have said about a shop's uplift, from what was known by then."""
+    return drivers.findings_as_reported(tables.pos_export(spark, data_dir), tables.store_events(spark, data_dir), study)
+
+
 def store_event_reaction_lag(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     return own_events.store_event_reaction_lag(load_bills(spark, data_dir), load_calendar(spark, data_dir), study)
 
