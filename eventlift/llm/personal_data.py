@@ -102,11 +102,13 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def add(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.struct(span["stop"].alias("at"), F.concat(state["out"], before, names[span["place"]]).alias("out"))
+        new = F.struct(span["stop"].alias("at"), F.concat(state["out"], F.array(before, names[span["place"]])).alias("out"))
         return F.when(span["start"] >= state["at"], new).otherwise(F.struct(F.greatest(state["at"], span["stop"]).alias("at"), state["out"].alias("out")))
 
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add)
-    return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
+    def joined(state: Column) -> Column:
+        return F.concat(F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")), add, joined)
 
 
 def words_beside(spans: DataFrame) -> DataFrame:
@@ -130,10 +132,13 @@ def sent(table: DataFrame) -> DataFrame:
 def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
     """Pairs ``value``, ``term`` where the word gives at least the share ``disclosure`` of the value's information.
 
-    ``keys`` holds the ``text_key`` of every row of ``docs``.  Copies of a text count as one text throughout.
+    ``keys`` holds the ``text_key`` of every row of ``docs``.  Copies of a text count as one text throughout.  Only words
+    that stand beside a value in enough contexts are counted in all texts.
     """
     together = beside.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_both"))
-    together = together.where(F.col("contexts") >= least_contexts)
+    together = saved(together.where(F.col("contexts") >= least_contexts))
+    if together.isEmpty():
+        return together.select("value", "term")
     values = beside.groupBy("value").agg(F.countDistinct("text_key").alias("n_value"))
     distinct = keys.groupBy("text_key").agg(F.count("*").alias("copies"))
     repeated = saved(distinct.where("copies > 1"))
@@ -141,6 +146,7 @@ def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclo
     words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("term"))
     # Each of n copies adds one nth, so that no text has to move to meet its copies.
     part = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    words = words.join(sent(together.select("term").distinct()), "term", "left_semi")
     terms = words.join(sent(repeated), "text_key", "left").groupBy("term").agg(F.round(F.sum(part)).alias("n_term"))
     total = distinct.agg(F.count("*").alias("n_all"))
     known = together.join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))  # a single row
@@ -167,6 +173,8 @@ def personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, least_context
     base = saved(base.select("doc_id", F.xxhash64("text").alias("text_key"), "base", contexts.alias("contexts")))
     beside = words_beside(base.where(F.size("base") > 0))
     telling = saved(disclosing_words(docs, base.select("text_key"), beside, disclosure, least_contexts).select("term").distinct())
+    if telling.isEmpty():
+        return base.select("doc_id", "text_key", "base", F.col("base").alias("found"))
     texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     terms = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term")
     holders = saved(texts.select("text_key", terms).join(sent(telling), "term").select("text_key").distinct())
@@ -187,6 +195,15 @@ def number_of(kind: str, spans: Column) -> Column:
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:
-    """Counts of each kind, all spans, and a digest of the spans found by form, for every row."""
-    counts = [number_of(kind, F.col("base")).alias(f"n_{kind}") for kind in PATTERNS]
-    return personal_data(docs).select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    """Every row's counts of each kind, all spans, a digest of the spans found by form, and the text without them.
+
+    ``clean_text`` has the kind in brackets in place of each span; a NULL text gives an empty one.
+    """
+    spans = personal_data(docs).where(F.size("found") > 0).dropDuplicates(["doc_id", "text_key"]).withColumnRenamed("doc_id", "in_doc").withColumnRenamed("text_key", "in_text")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(spans, F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_text")), "left")
+    none = F.array().cast(spans.schema["found"].dataType)
+    base, found = F.coalesce("base", none), F.coalesce("found", none)
+    counts = [number_of(kind, base).alias(f"n_{kind}") for kind in PATTERNS]
+    clean = F.when(F.col("found").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("found")))
+    return rows.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(found).alias("spans"), clean.alias("clean_text"))

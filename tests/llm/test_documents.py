@@ -77,6 +77,16 @@ def plain_spans(text):
     return ",".join(f"{list(PERSONAL)[k]}:{a}:{b}" for a, k, b in sorted(found))
 
 
+def without_spans(text, spans):
+    """``text`` with the kind in brackets for each span, and one pair of brackets for spans that overlap."""
+    out, at = "", 0
+    for kind, start, stop in (s.split(":") for s in spans.split(",") if s):
+        if int(start) >= at:
+            out += text[at : int(start)] + f"[{kind}]"
+        at = max(at, int(stop))
+    return out + text[at:]
+
+
 def test_personal_data_by_form(spark):
     """Addresses and numbers here are made up for the test."""
     texts = [
@@ -92,6 +102,7 @@ def test_personal_data_by_form(spark):
     for r in got:
         kinds = [span.split(":")[0] for span in r.spans.split(",")]
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
+    assert sorted((str(r.doc_id), r.clean_text) for r in got) == sorted((str(i), without_spans(t or "", plain_spans(t))) for i, t in rows)
 
 
 def test_names_that_reveal_an_address_are_replaced(spark):
@@ -99,8 +110,7 @@ def test_names_that_reveal_an_address_are_replaced(spark):
     rows = [(k, f"{w} please ask Quillon at quillon@x.example about {w}") for k, w in enumerate("roses lamps chairs".split())]
     rows += [(10 + k, f"please ask about the {k} roses at home") for k in range(30)]
     docs = documents(spark, rows)
-    found = personal_data.personal_data(docs).select("doc_id", "found").join(docs, "doc_id")
-    clean = {r.doc_id: r.clean for r in found.select("doc_id", personal_data.redacted(F.col("text"), F.col("found")).alias("clean")).collect()}
+    clean = {r.doc_id: r.clean_text for r in personal_data.personal_data_report(docs).collect()}
     assert clean[0] == "roses please ask [term] at [email] about roses"
     assert clean[10] == rows[3][1]
 
