@@ -132,8 +132,8 @@ def sent(table: DataFrame) -> DataFrame:
 def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclosure: float, least_contexts: int) -> DataFrame:
     """Pairs ``value``, ``term`` where the word gives at least the share ``disclosure`` of the value's information.
 
-    ``keys`` holds the ``text_key`` of every row of ``docs``.  Copies of a text count as one text throughout.  Only words
-    that stand beside a value in enough contexts are counted in all texts.
+    ``keys`` holds the ``text_key`` of every row of ``docs``.  Copies of a text count as one text throughout.  Words are
+    counted in all texts only if some word stands beside a value in enough contexts.
     """
     together = beside.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_both"))
     together = saved(together.where(F.col("contexts") >= least_contexts))
@@ -143,11 +143,11 @@ def disclosing_words(docs: DataFrame, keys: DataFrame, beside: DataFrame, disclo
     distinct = keys.groupBy("text_key").agg(F.count("*").alias("copies"))
     repeated = saved(distinct.where("copies > 1"))
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("text"))
-    words = texts.select("text_key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))).alias("term"))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)))
     # Each of n copies adds one nth, so that no text has to move to meet its copies.
     part = F.lit(1.0) / F.coalesce("copies", F.lit(1))
-    words = words.join(sent(together.select("term").distinct()), "term", "left_semi")
-    terms = words.join(sent(repeated), "text_key", "left").groupBy("term").agg(F.round(F.sum(part)).alias("n_term"))
+    terms = texts.join(sent(repeated), "text_key", "left").select(part.alias("part"), F.explode(words).alias("term"))
+    terms = terms.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
     total = distinct.agg(F.count("*").alias("n_all"))
     known = together.join(terms, "term").join(values, "value").crossJoin(F.broadcast(total))  # a single row
     given = F.log(F.col("n_both") * F.col("n_all") / (F.col("n_term") * F.col("n_value")))
