@@ -171,6 +171,13 @@ def export_line_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(f"{out}/lines")
 
 
+def sales_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Write the sales table with lost dates and totals won back, and return it."""
+    out = _out(spark, output_dir, "sales_repair")
+    replace_parquet(cleaning.repaired_sales(tables.pos_export(spark, data_dir), study), f"{out}/sales")
+    return spark.read.parquet(f"{out}/sales")
+
+
 def bills_counted_once(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

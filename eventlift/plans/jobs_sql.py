@@ -87,3 +87,30 @@ fullest AS (SELECT * EXCLUDE (batch_id, n), max(n) AS n FROM per_file GROUP BY A
 pos_export AS (SELECT * EXCLUDE n, unnest(range(n)) AS copy FROM fullest)
 SELECT * FROM ({EXPORT_INGEST_CLEAN_SQL})
 """
+
+# The nearest dated lines of a file are found by comparing every undated line with all dated ones.
+SALES_REPAIR_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT store_id, batch_id, line_no, date_text, {SQL_PARSED_DATE} AS read_date, bill_no, sales_type,
+           {SQL_AMOUNT.replace("tot_amt", "gross_amt")} AS gross_amt, {SQL_AMOUNT.replace("tot_amt", "gst_amt")} AS gst_amt,
+           {SQL_AMOUNT} AS total
+    FROM pos_export
+),
+near AS (
+    SELECT a.batch_id, a.line_no, arg_max(b.read_date, b.line_no) FILTER (WHERE b.line_no < a.line_no) AS before,
+           arg_min(b.read_date, b.line_no) FILTER (WHERE b.line_no > a.line_no) AS after
+    FROM lines a JOIN lines b ON a.batch_id = b.batch_id AND a.store_id = b.store_id
+    WHERE a.read_date IS NULL AND b.read_date IS NOT NULL GROUP BY 1, 2
+),
+dated AS (
+    SELECT l.*, CASE WHEN read_date IS NOT NULL THEN read_date WHEN before = after THEN before
+                     WHEN regexp_full_match(date_text, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(date_text, '%Y/%m/%d')::DATE END AS date,
+           (total IS NULL OR total <= 0) AND gross_amt >= 0 AND gst_amt >= 0 AND gross_amt + gst_amt > 0
+               AND gross_amt + gst_amt < 100000000 AS repair
+    FROM lines l LEFT JOIN near n ON l.batch_id = n.batch_id AND l.line_no = n.line_no
+)
+SELECT store_id, batch_id, line_no, date, bill_no, sales_type, gross_amt, gst_amt,
+       CASE WHEN repair THEN gross_amt + gst_amt ELSE total END AS total_amt,
+       read_date IS NULL AND date IS NOT NULL AS date_repaired, coalesce(repair, false) AS total_repaired
+FROM dated
+"""

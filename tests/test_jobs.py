@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventlift.operators import counterfactual_sql, own_events_sql
+from eventlift.operators import cleaning, counterfactual_sql, own_events_sql
 from eventlift.plans import jobs, jobs_sql
 from eventlift.sources.storage import fresh_dir
+from tests.builders import export_rows
 from tests.conftest import check_against_sql, data_dir
 
 CASES = {
@@ -21,6 +22,7 @@ CASES = {
     "retention_study": (jobs.retention_study, jobs_sql.RETENTION_STUDY_SQL),
     "event_calendar_upsert": (jobs.event_calendar_upsert, own_events_sql.EVENT_CALENDAR_UPSERT_SQL),
     "export_line_dedup": (jobs.export_line_dedup, jobs_sql.EXPORT_LINE_DEDUP_SQL),
+    "sales_repair": (jobs.sales_repair, jobs_sql.SALES_REPAIR_SQL),
     "actual_vs_baseline": (jobs.actual_vs_baseline, counterfactual_sql.ACTUAL_VS_BASELINE_SQL),
     "period_summary_report": (jobs.period_summary_report, jobs_sql.PERIOD_SUMMARY_REPORT_SQL),
 }
@@ -34,6 +36,18 @@ def test_job_matches_sql(spark, name, folder):
     check_against_sql(job(spark, d), d, sql, rel=1e-7, abs_tol=1e-5)
 
 
+def test_repairs_use_only_what_the_till_wrote(spark):
+    """Till lines made up for the test."""
+    typed = ["1-4-2025", None, "2025/04/09", "01-04-2025", "N/A", "2025/04/02", "2-4-2025", "2025/02/30"]
+    totals = [(5, 1, 6), (5, 1, None), (5, 1, 0), (-5, 1, -4), (5, None, None), (0, 0, 0), (5, 1, 7), (99_999_999, 1, None)]
+    lines = export_rows(spark, [(d, k, "CASH", *t) for k, (d, t) in enumerate(zip(typed, totals))])
+    rows = sorted(cleaning.repaired_sales(lines.unionByName(lines)).collect(), key=lambda r: r.line_no)
+    assert [r.date and r.date.day for r in rows] == [1, 1, 1, 1, None, 2, 2, None]
+    assert [r.date_repaired for r in rows] == [False, True, True, False, False, True, False, False]
+    assert [r.total_amt for r in rows] == [6, 6, 6, -4, None, 0, 7, None]
+    assert [r.total_repaired for r in rows] == [False, True, True, False, False, False, False, False]
+
+
 def test_ids_are_gap_free_per_shop_with_many_partitions(spark, odd_dir):
     spark.conf.set("spark.sql.shuffle.partitions", "23")
     try:
