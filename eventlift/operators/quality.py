@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.functions import amount_overflows, is_day_first_date, parse_day_first
+from eventlift.operators.tasks import dealt
 from eventlift.study import DEFAULT_STUDY, Study
 
 # sales_type values longer than this do not fit the canonical VARCHAR(50).
 MAX_SALES_TYPE_CHARS = 50
 
 
+def rows_per_bill(pos_export: DataFrame) -> DataFrame:
+    """``store_id, date, bill_no, count``: the rows of each shop, date and bill number, NULL equal to NULL."""
+    keys = ("store_id", "date", "bill_no")
+    bills = pos_export.select("store_id", parse_day_first("date_text").alias("date"), "bill_no")
+    return dealt(bills, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
 def duplicate_bills(pos_export: DataFrame) -> DataFrame:
     """``store_id, date, bill_no, count`` for shop-date-bill combinations held by more than one row.
 
     Unparsable dates read as NULL; NULL dates and bill numbers form groups too.
     """
-    return (
-        pos_export.groupBy("store_id", parse_day_first("date_text").alias("date"), "bill_no")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") > 1)
-    )
+    return rows_per_bill(pos_export).where(F.col("count") > 1)
 
 
 def duplicate_transaction_ids(sales: DataFrame) -> DataFrame:

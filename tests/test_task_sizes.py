@@ -38,3 +38,9 @@ def test_lines_are_deduplicated_by_as_many_tasks_as_they_need(lines):
     kept = exports.export_line_dedup(lines)
     assert kept.rdd.getNumPartitions() == LINES // 100
     assert kept.count() == LINES // 2
+
+
+def test_repeated_bills_are_counted_by_as_many_tasks_as_they_need(lines):
+    repeated = quality.duplicate_bills(lines)
+    assert repeated.rdd.getNumPartitions() == LINES // 100
+    assert repeated.count() == LINES // 2
