@@ -92,12 +92,8 @@ def export_quality_report(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -
         F.min(date).alias("min_date"),
         F.max(date).alias("max_date"),
     )
-    repeated_pairs = (
-        pos_export.groupBy("store_id", date.alias("date"), "bill_no")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("store_id")
-        .agg(F.count_if(F.col("n") > 1).alias("duplicate_bill_pairs"))
-    )
+    repeated = F.count_if(F.col("count") > 1).alias("duplicate_bill_pairs")
+    repeated_pairs = rows_per_bill(pos_export).groupBy("store_id").agg(repeated)
     return per_shop.join(repeated_pairs, "store_id").select(
         "store_id",
         "rows",

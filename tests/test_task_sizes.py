@@ -44,3 +44,9 @@ def test_repeated_bills_are_counted_by_as_many_tasks_as_they_need(lines):
     repeated = quality.duplicate_bills(lines)
     assert repeated.rdd.getNumPartitions() == LINES // 100
     assert repeated.count() == LINES // 2
+
+
+def test_quality_report_counts_bills_by_as_many_tasks_as_they_need(lines, capsys):
+    report = quality.export_quality_report(lines)
+    assert f", {LINES // 100}), REPARTITION_BY_NUM" in plan(report, capsys)
+    assert sum(r.duplicate_bill_pairs for r in report.collect()) == LINES // 2
