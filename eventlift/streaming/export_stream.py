@@ -254,11 +254,16 @@ def monitor_handler(output_dir: str, study: Study = DEFAULT_STUDY) -> Callable[[
             return
         fresh = new_lines(batch, epoch_id, f"{output_dir}/lines", [])
         other_type = F.col("sales_type").isNotNull() & ~F.col("sales_type").isin(*study.payment_types)
-        counts = batch.groupBy("batch_id").agg(
+        # A file has few load times, so this leaves few rows to sort for the file's first line.
+        per_load = batch.groupBy("batch_id", "store_id", "ingested_at").agg(
             F.count(F.lit(1)).alias("lines"),
             F.count_if(F.coalesce(~is_day_first_date("date_text"), F.lit(True))).alias("bad_dates"),
             F.count_if(F.col("tot_amt").isNull()).alias("null_totals"),
             F.count_if(other_type).alias("other_types"),
+            F.when(~F.bool_or(F.col("line_no").isNull()), F.min("line_no")).alias("line_no"),
+        )
+        counts = per_load.groupBy("batch_id").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "bad_dates", "null_totals", "other_types")],
             F.min(F.struct("ingested_at", "line_no", "store_id")).alias("first"),
             F.max("ingested_at").alias("last_ingested_at"),
         )

@@ -50,3 +50,14 @@ def test_quality_report_counts_bills_by_as_many_tasks_as_they_need(lines, capsys
     report = quality.export_quality_report(lines)
     assert f", {LINES // 100}), REPARTITION_BY_NUM" in plan(report, capsys)
     assert sum(r.duplicate_bill_pairs for r in report.collect()) == LINES // 2
+
+
+def test_file_counts_need_no_sort_of_all_lines(spark, lines, monkeypatch, capsys):
+    written = {}
+    keep = lambda df, root, epoch_id, *rest, write=es.write_epoch: (written.update({root: df}), write(df, root, epoch_id, *rest))
+    monkeypatch.setattr(es, "write_epoch", keep)
+    out = fresh_dir(spark, "task-sizes")
+    es.monitor_handler(out)(lines, 0)
+    scanned = plan(written[f"{out}/monitor"], capsys).split("keys=[batch_id")
+    assert any("HashAggregate(" in part and "partial_min(line_no" in after for part, after in zip(scanned, scanned[1:]))
+    assert sum(r.lines for r in es.read_monitor(spark, out).collect()) == LINES
