@@ -39,6 +39,7 @@ from eventlift.functions import canonical_amount, is_day_first_date, month_start
 from eventlift.operators.analysis import retention_by_shop
 from eventlift.operators.bills import with_period
 from eventlift.operators.exports import LINE_KEY, utc_date
+from eventlift.operators.tasks import dealt
 from eventlift.sources.schemas import POS_EXPORT
 from eventlift.sources.storage import replace_parquet, versions
 from eventlift.study import DEFAULT_STUDY, Study
@@ -152,8 +153,9 @@ def new_lines(batch: DataFrame, epoch_id: int, log_root: str, columns: list[Colu
     """
     spark = batch.sparkSession
     day = utc_date("ingested_at")
-    lines = batch.select(*LINE_KEY, *columns, day.alias("ingest_day"), month_start(day).alias("ingest_month")).distinct()
+    lines = batch.select(*LINE_KEY, *columns, day.alias("ingest_day"), month_start(day).alias("ingest_month"))
     days = [r[0] for r in lines.select("ingest_day").distinct().collect()]
+    lines = dealt(lines, *LINE_KEY).distinct()
     if path_exists(spark, log_root) and days:
         months = sorted({d.replace(day=1) for d in days})
         logged = lines.schema.add(EPOCH, "long")

@@ -61,3 +61,11 @@ def test_file_counts_need_no_sort_of_all_lines(spark, lines, monkeypatch, capsys
     scanned = plan(written[f"{out}/monitor"], capsys).split("keys=[batch_id")
     assert any("HashAggregate(" in part and "partial_min(line_no" in after for part, after in zip(scanned, scanned[1:]))
     assert sum(r.lines for r in es.read_monitor(spark, out).collect()) == LINES
+
+
+@pytest.mark.parametrize("handler", [es.incremental_ingest_handler, es.monitor_handler])
+def test_a_micro_batch_is_stored_by_as_many_tasks_as_it_needs(spark, lines, handler):
+    out = fresh_dir(spark, "task-sizes")
+    handler(out)(lines, 0)
+    assert len(glob.glob(f"{out.removeprefix('file:')}/lines/epoch=0/*/part-*")) == LINES // 100
+    assert es.stored(spark, f"{out}/lines", "batch_id bigint, line_no int").count() == LINES // 2
