@@ -69,3 +69,15 @@ def test_a_micro_batch_is_stored_by_as_many_tasks_as_it_needs(spark, lines, hand
     handler(out)(lines, 0)
     assert len(glob.glob(f"{out.removeprefix('file:')}/lines/epoch=0/*/part-*")) == LINES // 100
     assert es.stored(spark, f"{out}/lines", "batch_id bigint, line_no int").count() == LINES // 2
+
+
+def test_sorted_sales_stay_where_they_are_when_numbered(spark, lines, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = cleaning.canonical_sales(lines)
+        assert "BroadcastHashJoin" in plan(sales, capsys) and "SortMergeJoin" not in plan(sales, capsys)
+        ids = sales.groupBy("store_id").agg(F.max("transaction_id").alias("last"), F.count_distinct("transaction_id").alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r.n for r in ids) == LINES and all(r.last == r.n for r in ids)
