@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlift.operators import analysis, counterfactual, quality
 from eventlift.operators.bills import daily_rollup
 from eventlift.operators.cleaning import canonical_bills, canonical_sales
+from eventlift.operators.tasks import dealt
 from eventlift.plans.catalog import DATABASE, SALES, publish
 from eventlift.plans.jobs import load_till_files, period_summary
 from eventlift.sources.storage import latest_version, materialize, replace_parquet
@@ -52,7 +53,7 @@ def run_event_study(
     lines = load_till_files(spark, till_files)
     replace_parquet(quality.export_quality_report(lines, study), f"{output_dir}/quality")
     publish(canonical_sales(lines, study), output_dir, study, database)
-    bills = canonical_bills(latest_version(spark, f"{output_dir}/{SALES}"))
+    bills = dealt(canonical_bills(latest_version(spark, f"{output_dir}/{SALES}")), "store_id", "date")
     days = materialize(daily_rollup(bills, distinct_bills=True, payment_types=study.payment_types), "study_days")
     replace_parquet(period_summary(days, study), f"{output_dir}/summary")
     features = counterfactual.daily_features(days, study)
