@@ -8,20 +8,24 @@ from, and so its score.
 A long text is scored passage by passage, and its most toxic passage counts: a few insults are as
 toxic in a long text as in a short one.  Training goes the same way, so a label of the whole text
 is learnt from the passage that bears it.
+
+The training texts stay on the executors.  In each round they get the model and send back its
+slopes, both of a fixed size, and the driver takes the step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from eventlift.llm.labelled import fold, labelled_texts
+from eventlift.llm.labelled import fold, spread_texts
 from eventlift.llm.word_hashes import chunks, mix, text_bytes
 
 BUCKETS = 1 << 18
@@ -33,6 +37,9 @@ TEXTS_PER_CLASS = 4000
 FOLDS = 5
 #: First rounds of training, in which every passage of a text learns its label.
 WARM_ROUNDS = 8
+#: Characters of text that training handles at once, and bytes that scoring does; they keep the tasks' arrays small.
+LESSON_SIZE = 1 << 20
+SCORED_BYTES = 2 << 20
 #: Numbers that are summed up at once, to keep temporary arrays small.
 SLICE = 1 << 20
 
@@ -135,44 +142,98 @@ class ToxicityModel:
         return out + self.offset, best
 
 
-def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
+@dataclass
+class Lessons:
+    """Passages of labelled texts, and the label of each text."""
+
+    passages: Passages
+    labels: np.ndarray
+
+    def slopes(self, model: ToxicityModel, weights: np.ndarray, warm: bool) -> np.ndarray:
+        """The loss's slope along each n-gram's value, and last along the offset.  ``weights``: of a text of each class.
+
+        The error flows back through the chosen passages, their words and the words' n-grams.  In warm
+        rounds all passages are chosen, else the most toxic one of each text.
+        """
+        p = self.passages
+        logit, best = model.logits(p)
+        error = weights[self.labels] * (1 / (1 + np.exp(-logit)) - self.labels)
+        if warm:
+            n_passages = np.bincount(p.texts, minlength=p.n_texts)
+            chosen, share = np.arange(len(p.texts)), (error / np.maximum(n_passages, 1))[p.texts]
+        else:
+            chosen, share = best[best >= 0], error[best >= 0]
+        word = p.word_shares(chosen, share) / p.grams.counts
+        return np.append(summed(p.grams.buckets, word, p.grams.words, BUCKETS), error.sum())
+
+
+def lessons_of(texts: list[str], labels: list[int]) -> Lessons:
+    return Lessons(passages_of(pa.array(texts, pa.large_string())), np.array(labels, int))
+
+
+def descend(slopes: Callable[[ToxicityModel, np.ndarray, bool], np.ndarray], counts: np.ndarray, rounds: int = 40, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Fit n-gram vectors and softmax weights together by full-batch Adam, both classes weighing the same.
 
-    Without texts of both classes nothing can be learnt, and every text gets the same score: the
-    class that was seen, or 0.5.
+    ``slopes`` gives the sum of ``Lessons.slopes`` over all texts, and ``counts`` says how many of them
+    have label 0 and 1.  Without texts of both classes nothing can be learnt, and every text gets the
+    same score: the class that was seen, or 0.5.
     """
-    y = np.array(labels, float)
-    if len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), 0.0 if not labels else 4.0 * (2 * labels[0] - 1))
-    p = passages_of(pa.array(texts, pa.large_string()))
+    if not counts.all():
+        return ToxicityModel(np.zeros(BUCKETS), 4.0 * float(np.sign(counts[1] - counts[0])))
     rng = np.random.default_rng(7)
     params = [rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32), rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2)]
     moments = [(np.zeros_like(x), np.zeros_like(x)) for x in params]
-    weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    n_passages = np.bincount(p.texts, minlength=len(texts))
     for step in range(1, rounds + 1):
         vectors, softmax, bias = params
         direction = softmax[:, 1] - softmax[:, 0]
-        model = ToxicityModel(vectors @ direction, bias[1] - bias[0])
-        logit, best = model.logits(p)
-        error = weight * (1 / (1 + np.exp(-logit)) - y)
-        # The error flows back through the chosen passages, their words and the words' n-grams.  At first all
-        # passages are chosen, until it shows which words the toxic texts share.
-        if step <= WARM_ROUNDS:
-            chosen, share = np.arange(len(p.texts)), (error / np.maximum(n_passages, 1))[p.texts]
-        else:
-            chosen, share = best[best >= 0], error[best >= 0]
-        word = p.word_shares(chosen, share) / p.grams.counts
-        gram = summed(p.grams.buckets, word, p.grams.words, BUCKETS).astype(np.float32)
+        # The warm rounds show which words the toxic texts share.
+        found = slopes(ToxicityModel(vectors @ direction, bias[1] - bias[0]), 0.5 / counts, step <= WARM_ROUNDS)
+        gram, error = found[:-1].astype(np.float32), found[-1]
         down = vectors.T @ gram
-        slopes = [np.outer(gram, direction) + decay * vectors, np.stack([-down, down], 1), np.array([-error.sum(), error.sum()])]
-        for x, slope, (mean, square) in zip(params, slopes, moments):
+        for x, slope, (mean, square) in zip(params, [np.outer(gram, direction) + decay * vectors, np.stack([-down, down], 1), np.array([-error, error])], moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             x -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return ToxicityModel((params[0] @ (params[1][:, 1] - params[1][:, 0])).astype(np.float32), float(params[2][1] - params[2][0]))
 
 
+def train(texts: list[str], labels: list[int], rounds: int = 40, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
+    """A model of a few texts at hand, fitted without Spark."""
+    lessons = lessons_of(texts, labels)
+    return descend(lessons.slopes, np.bincount(lessons.labels, minlength=2), rounds, rate, decay)
+
+
+def train_spread(rows: RDD[Row]) -> ToxicityModel:
+    """A model of the ``text`` and ``label`` of all rows, which stay where they are."""
+
+    def prepared(part: Iterator[Row]) -> Iterator[Lessons]:
+        texts, labels, size = [], [], 0
+        for row in part:
+            if texts and size + len(row.text) > LESSON_SIZE:
+                yield lessons_of(texts, labels)
+                texts, labels, size = [], [], 0
+            texts.append(row.text)
+            labels.append(row.label)
+            size += len(row.text)
+        if texts:
+            yield lessons_of(texts, labels)
+
+    lessons = rows.mapPartitions(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def slopes(model: ToxicityModel, weights: np.ndarray, warm: bool) -> np.ndarray:
+        shared = rows.context.broadcast(model)
+        try:  # each of the few partitions sends one array of fixed size
+            return lessons.map(lambda x: x.slopes(shared.value, weights, warm)).reduce(np.add)
+        finally:
+            shared.destroy()
+
+    try:
+        counts = lessons.map(lambda x: np.bincount(x.labels, minlength=2)).collect()
+        return descend(slopes, np.sum([np.zeros(2, int), *counts], axis=0))
+    finally:
+        lessons.unpersist()
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for every row of ``docs``.
 
@@ -183,7 +244,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in chunks(batch["text"], 8 << 20):
+            for start, stop in chunks(batch["text"], SCORED_BYTES):
                 part = batch.slice(start, stop - start)
                 logit, _ = shared.value.logits(passages_of(part["text"]))
                 score = 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
@@ -195,6 +256,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_fold: int = 0, folds: int = FOLDS, texts_per_class: int = TEXTS_PER_CLASS) -> DataFrame:
     """Train on the labelled documents outside the held-out fold, then score all documents."""
     learn = labels.where(fold(F.col("doc_id"), folds) != held_out_fold)
-    model = train(*labelled_texts(docs, learn, "toxic", texts_per_class))
+    model = train_spread(spread_texts(docs, learn, "toxic", texts_per_class))
     held_out = F.coalesce(fold(F.col("doc_id"), folds) == held_out_fold, F.lit(False))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from eventlift.llm import labelled as labelled_documents
 from eventlift.llm import language_model, quality, toxicity
 from tests.llm.corpus import documents, odd_rows, prose, words
 
@@ -36,6 +38,32 @@ def test_toxicity_on_held_out_and_misspelt_words(spark):
     assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(unseen, model).collect()} == {1: 1, 2: 0}
 
 
+def test_toxicity_learns_long_texts_in_the_same_memory(spark):
+    """The driver holds the model, whatever the length of the texts that it is learnt from."""
+    known = spark.createDataFrame([(k, 1, k % 2) for k in range(60)], "doc_id bigint, quality int, toxic int")
+    peaks = []
+    for n_words in (100, 20_000):
+        texts = spark.range(60).selectExpr("id AS doc_id", f"concat_ws(' ', transform(sequence(1, {n_words}), x -> hex(xxhash64(id, x % 300)))) AS text")
+        tracemalloc.start()
+        toxicity.toxicity_scores(texts, known)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0]
+
+
+def test_toxicity_learns_alike_from_one_and_many_partitions(spark, monkeypatch):
+    rows, labels = labelled(300)
+    docs, known = documents(spark, rows + rows[:50]), spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    monkeypatch.setattr(labelled_documents, "PARTITION_BYTES", 20_000)
+    for per_class in (400, 90):  # with 90, repeated rows come to more than twice that number
+        texts, marks = labelled_documents.labelled_texts(docs, known, "toxic", per_class)
+        spread = labelled_documents.spread_texts(docs, known, "toxic", per_class)
+        assert spread.getNumPartitions() > 2
+        assert sorted(map(tuple, spread.collect())) == sorted(zip(texts, marks, strict=True))
+        one, many = toxicity.train(texts, marks), toxicity.train_spread(spread)
+        assert np.allclose(one.values, many.values, atol=1e-3) and math.isclose(one.offset, many.offset, abs_tol=1e-3)
+
+
 def test_quality_on_held_out_texts(spark):
     rows, labels = labelled(400)
     known = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
