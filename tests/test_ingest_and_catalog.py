@@ -74,6 +74,19 @@ def test_a_malformed_line_stops_the_job_before_it_writes(spark, line, field):
     assert not os.path.exists(out.removeprefix("file:"))
 
 
+def test_till_files_are_read_once_and_a_stopped_job_leaves_no_copy(spark, monkeypatch):
+    """The sales here are made up for the test."""
+    copies, checked = f"{storage.shared_dir(spark)}/eventlift/till_lines".removeprefix("file:"), []
+    check = lambda lines, check=cleaning.raise_if_malformed: (checked.extend(lines.inputFiles()), check(lines))
+    monkeypatch.setattr(cleaning, "raise_if_malformed", check)
+    good = jobs.load_till_files(spark, till_file(spark, "good-till", "1-1-2025,1,a,CASH,1,1,1\n"))
+    assert checked and set(checked) == set(good.inputFiles())
+    before = os.listdir(copies)
+    with pytest.raises(cleaning.MalformedTillFile, match="Bill No: 1 .one in shop 7."):
+        jobs.load_till_files(spark, till_file(spark, "bad-till", "1-1-2025,1,a,CASH,1,1,1\n1-1-2025,x1,a,CASH,1,1,1\n"))
+    assert os.listdir(copies) == before and good.count() == 1
+
+
 def test_names_outlast_the_session_and_failed_runs(spark, small_dir, monkeypatch):
     folder, lines = fresh_dir(spark, "lasting"), tables.pos_export(spark, small_dir)
     sales = cleaning.canonical_sales(lines)
