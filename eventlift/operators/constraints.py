Read exported sales once when reloading them

Symptom: canonical_csv_reload parsed the whole CSV export four times and shuffled all rows to mark the few with repeated ids.
Evidence: over 6.7 million rows, four stages scanned the CSV files and took 110 of 226 CPU seconds; 1315 MB read, 442 MB shuffled.
Fix: store the typed rows and the repeated ids once; Spark sees how small the ids are and sends them to the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1876 -> 1420 s, shuffle 4.80 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 15.66 -> 6.05 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9762 -> 7598 s, shuffle 28.81 -> 12.21 GB, spill 3.98 -> 1.91 GB, read 95.44 -> 36.58 GB, longest task 76 -> 90 s, peak JVM execution memory of a task 1342 -> 1443 MB; with hot keys, at 1 GB of input CPU 1937 -> 1578 s, shuffle 4.77 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 15.71 -> 6.13 GB, longest task 29 -> 40 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -76,10 +76,14 @@ def repeated_keys(df: DataFrame) -> DataFrame:
     )
 
 
-def constraint_report(flagged: DataFrame) -> DataFrame:
-    """``store_id, rule, violations`` for every shop and rule."""
+def constraint_report(flagged: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """``store_id, rule, violations`` for every shop and rule.
+
+    ``repeated``: the :func:`repeated_keys` of ``flagged``, when they are already stored.
+    """
+    keys = repeated_keys(flagged) if repeated is None else repeated
     per_shop = flagged.groupBy("store_id").agg(*[F.count_if(F.col(r)).alias(r) for r in ROW_RULES])
-    extra = repeated_keys(flagged).groupBy("store_id").agg(F.sum(F.col("_rows") - 1).alias("id_repeated"))
+    extra = keys.groupBy("store_id").agg(F.sum(F.col("_rows") - 1).alias("id_repeated"))
     wide = per_shop.join(extra, per_shop["store_id"].eqNullSafe(extra["store_id"]), "left").select(
         per_shop["store_id"], *[F.col(r) for r in ROW_RULES], F.coalesce(extra["id_repeated"], F.lit(0)).alias("id_repeated")
     )
@@ -89,9 +93,12 @@ def constraint_report(flagged: DataFrame) -> DataFrame:
     )
 
 
-def violating_rows(flagged: DataFrame) -> DataFrame:
-    """Rows breaking any rule, repeated keys included (every row of such a key), with the rule flags."""
-    keys = repeated_keys(flagged).select("store_id", "transaction_id", F.lit(True).alias("id_repeated"))
+def violating_rows(flagged: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Rows breaking any rule, repeated keys included (every row of such a key), with the rule flags.
+
+    ``repeated`` as in :func:`constraint_report`.
+    """
+    keys = (repeated_keys(flagged) if repeated is None else repeated).select("store_id", "transaction_id", F.lit(True).alias("id_repeated"))
     joined = flagged.join(keys, ["store_id", "transaction_id"], "left").withColumn(
         "id_repeated", F.coalesce(F.col("id_repeated"), F.lit(False))
     )

@@ -75,12 +75,16 @@ def reload_canonical_csv(
 
     The violating rows go to ``quarantine_dir``, when given.  After that, strict
     mode fails on any violation; lenient mode returns the report.
+
+    The files are read once, into a typed Parquet copy.  Repeated ids are stored, too: they are usually few, and
+    Spark then sees that it can send them to the rows instead of shuffling all rows.
     """
     typed = constraints.typed_from_text(csv.read_csv_text(spark, path))
-    flagged = constraints.with_rule_flags(typed)
-    report = constraints.constraint_report(flagged)
+    flagged = constraints.with_rule_flags(materialize(typed, "reloaded_sales"))
+    repeated = materialize(constraints.repeated_keys(flagged), "repeated_ids")
+    report = constraints.constraint_report(flagged, repeated)
     if quarantine_dir:
-        replace_parquet(constraints.violating_rows(flagged), quarantine_dir)
+        replace_parquet(constraints.violating_rows(flagged, repeated), quarantine_dir)
     if strict:
         constraints.raise_if_violated(report)
     return report

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from eventlift.operators import cleaning, counterfactual_sql, own_events_sql
 from eventlift.plans import jobs, jobs_sql
+from eventlift.sources import csv
+from eventlift.sources.schemas import CANONICAL_SALES
 from eventlift.sources.storage import fresh_dir
 from tests.builders import export_rows
 from tests.conftest import check_against_sql, data_dir
@@ -82,6 +84,21 @@ def test_csv_export_writes_headed_part_files(spark, small_dir):
         assert fh.readline().strip() == "store_id,transaction_id,date,bill_no,sales_type,gross_amt,gst_amt,total_amt"
 
 
+def test_reload_reads_the_csv_once_and_finds_repeated_and_missing_ids(spark):
+    """Sales made up for the test, some of them damaged."""
+    sale = ("2025-04-05", "1", "CASH", "9.50", "0.50", "10.00")
+    rows = [("1", "1", *sale)] * 3 + [("1", "2", *sale), (None, "5", *sale), (None, "5", *sale), ("2", None, None, None, "x" * 51, "1", "1", "1")]
+    out = fresh_dir(spark, "reload-once")
+    csv.append_sales_csv(spark.createDataFrame(rows, ", ".join(f"{name} string" for name in CANONICAL_SALES.names)), f"{out}/csv")
+    report = jobs.reload_canonical_csv(spark, f"{out}/csv", quarantine_dir=f"{out}/quarantine")
+    broken = {(r.store_id, r.rule): r.violations for r in report.collect() if r.violations}
+    assert report.count() == 3 * 7
+    assert broken == {(1, "id_repeated"): 2, (None, "id_repeated"): 1} | {(2, rule): 1 for rule in ("date_null", "id_null", "bill_no_null", "type_too_long")}
+    held = spark.read.parquet(f"{out}/quarantine")
+    assert sorted((r.store_id, r.transaction_id or 0, r.id_repeated) for r in held.collect()) == [(1, 1, True)] * 3 + [(2, 0, False)]
+    assert not [f for f in report.inputFiles() if f.endswith(".csv")]
+
+
 def test_event_calendar_upsert_is_idempotent(spark, odd_dir):
     out = fresh_dir(spark, "calendar-test")
     first = sorted(jobs.event_calendar_upsert(spark, odd_dir, out).collect())
