Read the dates of till lines once, while loading them

Symptom: raw_csv_ingest read the date text of every line again in each step, and several times in its quality report.
Evidence: over 6.7 million lines, four stages that scan the stored lines took 117 of 350 CPU seconds (104 of 304 in a second run).
Fix: store the date with the loaded lines and use it wherever lines have one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2515 -> 2026 s, shuffle 2.18 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 5.95 GB, longest task 28 -> 41 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 13470 -> 10461 s, shuffle 13.07 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 43.79 -> 35.77 GB, longest task 37 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2547 -> 2112 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 5.99 GB, longest task 24 -> 45 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -19,7 +19,7 @@ share of all lines over its many days and bills.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlift.functions import (
@@ -35,6 +35,11 @@ from eventlift.study import DEFAULT_STUDY, Study
 DAY_KEYS = ("store_id", "date")
 
 
+def sale_date(lines: DataFrame) -> Column:
+    """The day of sale of export lines: their ``date`` when it is stored with them, else read from ``date_text``."""
+    return F.col("date") if "date" in lines.columns else parse_day_first("date_text")
+
+
 def bill_lines(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Export lines that can be bills, with their date still as text.
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlift.functions import amount_overflows, is_day_first_date, parse_day_first
+from eventlift.functions import amount_overflows, is_day_first_date
+from eventlift.operators.bills import sale_date
 from eventlift.operators.tasks import dealt
 from eventlift.study import DEFAULT_STUDY, Study
 
@@ -16,7 +17,7 @@ MAX_SALES_TYPE_CHARS = 50
 def rows_per_bill(pos_export: DataFrame) -> DataFrame:
     """``store_id, date, bill_no, count``: the rows of each shop, date and bill number, NULL equal to NULL."""
     keys = ("store_id", "date", "bill_no")
-    bills = pos_export.select("store_id", parse_day_first("date_text").alias("date"), "bill_no")
+    bills = pos_export.select("store_id", sale_date(pos_export).alias("date"), "bill_no")
     return dealt(bills, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -72,7 +73,7 @@ def unrecognised_payment_types(pos_export: DataFrame, study: Study = DEFAULT_STU
 
 def export_quality_report(pos_export: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per shop: counts of the problems the canonical table's checks and constraints look for."""
-    date = parse_day_first("date_text")
+    date = sale_date(pos_export)
     limit = study.amount_limit
     per_shop = pos_export.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("rows"),

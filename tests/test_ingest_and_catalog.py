@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventlift.operators import cleaning, exports
+from eventlift.operators import cleaning, exports, quality
 from eventlift.plans import catalog, catalog_sql, jobs, jobs_sql
 from eventlift.sources import storage, tables
 from eventlift.sources.storage import fresh_dir
@@ -87,6 +87,18 @@ def test_till_files_are_read_once_and_a_stopped_job_leaves_no_copy(spark, monkey
     assert os.listdir(copies) == before and good.count() == 1
 
 
+def test_dates_are_read_from_their_text_only_while_loading(spark, capsys):
+    """The sales here are made up for the test."""
+    dates = ["5-4-2025", "05-04-2025", "31-02-2025", "", "N/A", "2025/04/05"]
+    lines = jobs.load_till_files(spark, till_file(spark, "dates", "".join(f"{d},1,a,CASH,1,1,1\n" for d in dates)))
+    for step in (quality.export_quality_report, quality.duplicate_bills, cleaning.standardize_export):
+        capsys.readouterr()
+        step(lines).explain()
+        assert "date_text" not in capsys.readouterr().out
+        assert sorted(map(str, step(lines).collect())) == sorted(map(str, step(lines.drop("date")).collect()))
+    assert [r.date_nulls for r in quality.export_quality_report(lines).collect()] == [4]
+
+
 def test_names_outlast_the_session_and_failed_runs(spark, small_dir, monkeypatch):
     folder, lines = fresh_dir(spark, "lasting"), tables.pos_export(spark, small_dir)
     sales = cleaning.canonical_sales(lines)
